@@ -9,8 +9,9 @@ The remedy here is explicit salting:
 
 * `hot_keys` turns pre-aggregated per-key weights (expected output rows) into a
   bounded list of hot keys with a salt count each. The list is capped at
-  `SkewPolicy.max_keys` rows, so broadcasting it is safe at any data size; keys not
-  on the list are joined the ordinary way, which is exact.
+  `SkewPolicy.max_keys` rows, so collecting and broadcasting it is safe at any data
+  size; keys not on the list are joined the ordinary way, which is exact. With no
+  hot key the joins are left unsalted apart from the null-key spread.
 * `spread` gives each left row of a hot key a deterministic salt in [0, nsalt), a
   hash of the row itself, so a recomputed task assigns the same salts. Rows with a
   null key match nothing in an equi-join; they are spread too, so a large null group
@@ -44,50 +45,75 @@ def key_counts(df: DataFrame, keys: Sequence[str], name: str = WEIGHT) -> DataFr
     return df.where(cond).groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def hot_keys(weights: DataFrame, keys: Sequence[str], policy: SkewPolicy = DEFAULT_SKEW) -> DataFrame:
-    """Bounded table (keys..., _nsalt) of the heaviest keys that reach policy.min_weight."""
+class HotKeys:
+    """The salted keys of one join phase, materialised once.
+
+    The list is computed by one small job and held as a local relation, so every
+    join of the phase sees the same keys and salt counts (a recomputed list could
+    break ties at the cap differently and salt the two sides inconsistently).
+    """
+
+    def __init__(self, frame: DataFrame | None, keys: Sequence[str]):
+        self.frame = frame
+        self.keys = list(keys)
+
+    @property
+    def empty(self) -> bool:
+        return self.frame is None
+
+
+def hot_keys(weights: DataFrame, keys: Sequence[str], policy: SkewPolicy = DEFAULT_SKEW) -> HotKeys:
+    """The heaviest keys (at most policy.max_keys) whose weight reaches
+    policy.min_weight, each with its salt count; ties broken by key."""
     nsalt = F.least(
         F.lit(policy.max_salts),
         F.greatest(F.lit(2), F.ceil(F.col(WEIGHT) / F.lit(policy.rows_per_salt))),
     ).cast("int")
-    return (
+    top = (
         weights.where(F.col(WEIGHT) >= policy.min_weight)
-        .orderBy(F.col(WEIGHT).desc())
+        .orderBy(F.col(WEIGHT).desc(), *[F.col(k).asc() for k in keys])
         .limit(policy.max_keys)
         .select(*keys, nsalt.alias(NSALT))
     )
+    rows = top.collect()
+    if not rows:
+        return HotKeys(None, keys)
+    spark = weights.sparkSession
+    return HotKeys(spark.createDataFrame(rows, top.schema), keys)
 
 
-def spread(
-    df: DataFrame, keys: Sequence[str], hot: DataFrame, policy: SkewPolicy = DEFAULT_SKEW
-) -> DataFrame:
-    """Add SALT: hash-of-row modulo the key's salt count for hot keys, a spread over
-    policy.null_salts for null keys, 0 otherwise. Joins `hot` by broadcast."""
-    cols = [F.col(c) for c in df.columns if c not in (SALT, NSALT)]
-    row_hash = F.xxhash64(*cols)
-    null_key = None
+def _any_null(keys: Sequence[str]):
+    cond = None
     for k in keys:
         c = F.col(k).isNull()
-        null_key = c if null_key is None else null_key | c
-    salted = df.join(F.broadcast(hot), list(keys), "left")
+        cond = c if cond is None else cond | c
+    return cond
+
+
+def spread(df: DataFrame, keys: Sequence[str], hot: HotKeys, policy: SkewPolicy = DEFAULT_SKEW) -> DataFrame:
+    """Add SALT: hash-of-row modulo the key's salt count for hot keys, a spread over
+    policy.null_salts for null keys, 0 otherwise."""
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns if c != SALT])
+    null_salt = F.pmod(row_hash, F.lit(policy.null_salts))
+    if hot.empty:
+        return df.withColumn(SALT, F.when(_any_null(keys), null_salt).otherwise(F.lit(0)).cast("int"))
+    salted = df.join(F.broadcast(hot.frame), list(keys), "left")
     salt = (
-        F.when(null_key, F.pmod(row_hash, F.lit(policy.null_salts)))
+        F.when(_any_null(keys), null_salt)
         .when(F.col(NSALT).isNotNull(), F.pmod(row_hash, F.col(NSALT)))
         .otherwise(F.lit(0))
         .cast("int")
     )
-    return salted.withColumn(SALT, salt).drop(NSALT).select(*df.columns, SALT)
+    return salted.withColumn(SALT, salt).select(*df.columns, SALT)
 
 
-def replicate(df: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+def replicate(df: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
     """Add SALT: every salt 0..nsalt-1 for rows of hot keys, 0 for the rest."""
-    salted = df.join(F.broadcast(hot), list(keys), "left")
+    if hot.empty:
+        return df.withColumn(SALT, F.lit(0))
+    salted = df.join(F.broadcast(hot.frame), list(keys), "left")
     n = F.coalesce(F.col(NSALT), F.lit(1))
-    return (
-        salted.withColumn(SALT, F.explode(F.sequence(F.lit(0), n - 1)))
-        .drop(NSALT)
-        .select(*df.columns, SALT)
-    )
+    return salted.withColumn(SALT, F.explode(F.sequence(F.lit(0), n - 1))).select(*df.columns, SALT)
 
 
 def salted_join(
