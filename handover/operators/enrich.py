@@ -138,7 +138,8 @@ def compat_key_counts(
 
 
 def compat_enrich(
-    flat: DataFrame,
+    pairs_with_new: DataFrame,
+    old_side: DataFrame,
     telco: DataFrame,
     affluence: DataFrame | None,
     lifestage: DataFrame,
@@ -146,21 +147,26 @@ def compat_enrich(
     counts: DataFrame,
     policy: SkewPolicy = DEFAULT_SKEW,
 ) -> DataFrame:
-    """Left-join telco, affluence, life-stage and home rows on old_ifa, months
-    ignored, then give every row one copy per carrier element of all rows that
-    share its old_ifa (once with a null carrier when there are none).
-
-    The carrier multiset of all wide rows of an old ID is each of its telco rows'
-    elements repeated W times (W from `compat_key_counts`), so the rows are produced
-    by joining the exploded telco elements once and repeating each match W times,
-    instead of exploding and re-joining a second copy of the multiplied table.
-    `telco`, `affluence`, `lifestage` are projections keyed (market, old_ifa);
-    `home` is keyed (market, old_ifa) with the cell and area columns.
+    """Every join of the reference job that is keyed on old_ifa, in one phase.
+
+    `pairs_with_new` is the pair table already joined to its new-side rows. It is
+    left-joined to the old-side rows (the squaring self-join), then to the telco,
+    affluence, life-stage and home rows of the old ID, months ignored, and finally
+    every row gets one copy per carrier element of all rows that share its old_ifa
+    (once with a null carrier when there are none).
+
+    All these joins share the keys (market, old_ifa, salt), so only the small pair
+    table and the feeds are shuffled; the multiplied rows are produced inside the
+    join stage and never move. The carrier multiset of all wide rows of an old ID
+    is each of its telco rows' elements repeated W times (W from
+    `compat_key_counts`), so rows are repeated by count instead of re-joining a
+    second copy of the multiplied table. Feeds are projections keyed (market,
+    old_ifa); salts are sized by the forecast output rows per old ID.
     """
     keys = ["market", "old_ifa"]
     hot = hot_keys(counts.select(*keys, F.col("output_rows").alias(WEIGHT)), keys, policy)
-    wide = spread(flat, keys, hot, policy)
-    for feed in (telco, affluence, lifestage, home):
+    wide = spread(pairs_with_new, keys, hot, policy)
+    for feed in (old_side, telco, affluence, lifestage, home):
         if feed is not None:
             wide = wide.join(replicate(feed, keys, hot), [*keys, SALT], "left")
 

@@ -78,6 +78,27 @@ def flatten_aligned(
     return with_release_years(flat).select(*flat_columns(lead, middle))
 
 
+def compat_new_side(
+    switches: DataFrame, partition_keys: Sequence[str] = ("market",), policy: SkewPolicy = DEFAULT_SKEW
+) -> DataFrame:
+    """ID pairs left-joined to every new-side row sharing their new_ifa.
+
+    This is the small half of the reference's flattening: it grows the pair table by
+    b(n), not a(o) * b(n), so it is done first and shuffled while still small."""
+    keys = list(partition_keys)
+    pairs = switches.select(*keys, "old_ifa", "new_ifa")
+    new_side = switches.select(*keys, "new_ifa", *side_columns(NEW_STRUCT, "new_"))
+    new_w = key_counts(switches, [*keys, "new_ifa"]).withColumn(WEIGHT, F.col(WEIGHT) * F.col(WEIGHT))
+    return salted_join(pairs, new_side, [*keys, "new_ifa"], "left", new_w, policy)
+
+
+def compat_old_side(
+    switches: DataFrame, partition_keys: Sequence[str] = ("market",), carry: Sequence[str] = ("period",)
+) -> DataFrame:
+    """Old-side rows keyed by old_ifa, with the `carry` columns of their switch row."""
+    return switches.select(*partition_keys, "old_ifa", *side_columns(OLD_STRUCT, "old_"), *carry)
+
+
 def flatten_compat(
     switches: DataFrame,
     partition_keys: Sequence[str] = ("market",),
@@ -85,20 +106,17 @@ def flatten_compat(
     policy: SkewPolicy = DEFAULT_SKEW,
 ) -> DataFrame:
     """The reference's flattening: ID pairs left-joined to every old-side row with
-    the same old_ifa, then to every new-side row with the same new_ifa.
+    the same old_ifa and every new-side row with the same new_ifa.
 
     `carry` columns (the period or month) come from the matched old-side row, so a
     null old_ifa also loses them. Joins are within `partition_keys` (the market).
+    Both are left joins on columns of the pair, so their order does not change the
+    rows; the squaring old-ID join comes last, so its output is never shuffled.
     """
     keys = list(partition_keys)
-    pairs = switches.select(*keys, "old_ifa", "new_ifa")
-    old_side = switches.select(*keys, "old_ifa", *side_columns(OLD_STRUCT, "old_"), *carry)
-    new_side = switches.select(*keys, "new_ifa", *side_columns(NEW_STRUCT, "new_"))
-
-    # A group of a rows on one ID meets a rows on the other side: weight a^2.
+    with_new = compat_new_side(switches, keys, policy)
+    # A group of a rows on one old ID meets a old-side rows: weight a^2.
     old_w = key_counts(switches, [*keys, "old_ifa"]).withColumn(WEIGHT, F.col(WEIGHT) * F.col(WEIGHT))
-    new_w = key_counts(switches, [*keys, "new_ifa"]).withColumn(WEIGHT, F.col(WEIGHT) * F.col(WEIGHT))
-
-    with_old = salted_join(pairs, old_side, [*keys, "old_ifa"], "left", old_w, policy)
-    with_new = salted_join(with_old, new_side, [*keys, "new_ifa"], "left", new_w, policy)
-    return with_release_years(with_new).select(*flat_columns(keys, carry))
+    old_side = compat_old_side(switches, keys, carry)
+    joined = salted_join(with_new, old_side, [*keys, "old_ifa"], "left", old_w, policy)
+    return with_release_years(joined).select(*flat_columns(keys, carry))
