@@ -104,7 +104,12 @@ def spread(df: DataFrame, keys: Sequence[str], hot: HotKeys, policy: SkewPolicy
         .otherwise(F.lit(0))
         .cast("int")
     )
-    return salted.withColumn(SALT, salt).select(*df.columns, SALT)
+    # A hot key's join output can be far larger than its input, which adaptive
+    # execution cannot see: it would merge the small salted partitions back into a
+    # few tasks. An explicit partition count keeps the salts apart; the joins on
+    # (keys, salt) that follow reuse this partitioning.
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return salted.withColumn(SALT, salt).select(*df.columns, SALT).repartition(partitions, *keys, SALT)
 
 
 def replicate(df: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
