@@ -43,6 +43,11 @@ def prefix_columns(df: DataFrame, prefix: str, skip: Sequence[str] = ()) -> Data
     return df.withColumnsRenamed({c: prefix + c for c in df.columns if c not in skip})
 
 
+def id_pairs(switches: DataFrame, keep: Sequence[str] = ("market",)) -> DataFrame:
+    """The (old_ifa, new_ifa) pairs of the switch rows, repeats kept."""
+    return switches.select(*keep, "old_ifa", "new_ifa")
+
+
 def side_columns(struct: str, prefix: str, fields: Sequence[str] = DEVICE_FIELDS) -> list[Column]:
     """Prefixed columns for the fields of one device struct."""
     return [F.col(f"{struct}.{f}").alias(prefix + f) for f in fields]
@@ -86,7 +91,7 @@ def compat_new_side(
     This is the small half of the reference's flattening: it grows the pair table by
     b(n), not a(o) * b(n), so it is done first and shuffled while still small."""
     keys = list(partition_keys)
-    pairs = switches.select(*keys, "old_ifa", "new_ifa")
+    pairs = id_pairs(switches, keys)
     new_side = switches.select(*keys, "new_ifa", *side_columns(NEW_STRUCT, "new_"))
     new_w = key_counts(switches, [*keys, "new_ifa"]).withColumn(WEIGHT, F.col(WEIGHT) * F.col(WEIGHT))
     return salted_join(pairs, new_side, [*keys, "new_ifa"], "left", new_w, policy)

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from handover.config import MARKETS, QUARTER
-from handover.functions.columns import geohash_prefix, month_position, null_safe_size
+from handover.functions.columns import month_position, null_safe_size
 from handover.operators.enrich import AREA_COLUMNS, area_column, explode_carriers, home_area_projection as _home_areas
+from handover.operators.households import enrich_household_geo, explode_household_members
 from handover.sources.sinks import write_parquet
 from handover.sources.tables import AFFLUENCE, GEOHASH_AREAS, HOME, HOUSEHOLDS, LIFESTAGE, TELCO, read_feed, read_table
 
@@ -206,19 +207,14 @@ def home_location_primary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _household_areas(spark: SparkSession, root: str, households: DataFrame) -> DataFrame:
-    """Households with the areas of their six-character home cell (geohash_areas is
-    fixed reference data of bounded size; Spark broadcasts it by its statistics)."""
-    areas = read_table(spark, root, GEOHASH_AREAS).select(
-        "geohash6", "admin1", "admin2", "admin3", "geo_area"
-    )
-    return households.withColumn("geohash6", geohash_prefix("home_geohash", 6)).join(areas, ["geohash6"], "left")
+    """Households with the areas of their six-character home cell."""
+    areas = read_table(spark, root, GEOHASH_AREAS).select("geohash6", "admin1", "admin2", "admin3", "geo_area")
+    return enrich_household_geo(households, areas)
 
 
 def household_members_geo(spark: SparkSession, root: str) -> DataFrame:
     """One row per household member element with the household's cell areas."""
-    hh = read_table(spark, root, HOUSEHOLDS).select(
-        "household_id", "market", "home_geohash", "household_size", F.explode("household_members").alias("ifa")
-    )
+    hh = explode_household_members(read_table(spark, root, HOUSEHOLDS))
     return _household_areas(spark, root, hh).select(
         "household_id", "market", "home_geohash", "household_size", "ifa", "admin1", "admin2", "admin3", "geo_area"
     )

@@ -41,6 +41,13 @@ def scan_paths(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return spark.read.parquet(*paths)
 
 
+def scan_glob(spark: SparkSession, pattern: str, with_path: bool = False) -> DataFrame:
+    """Every Parquet file matching a wildcard as one table. Folder names are not
+    columns; with_path=True keeps each row's file path so they can be recovered."""
+    df = spark.read.parquet(pattern)
+    return df.withColumn("source_file", F.col("_metadata.file_path")) if with_path else df
+
+
 def market_period_filter(periods_by_market: Mapping[str, Sequence[str]], period_col: str = "period") -> Column:
     """(market = m1 AND period IN (...)) OR (market = m2 AND ...): pushed to Parquet."""
     conds = [
