@@ -14,8 +14,9 @@ The remedy here is explicit salting:
   hot key the joins are left unsalted apart from the null-key spread.
 * `spread` gives each left row of a hot key a deterministic salt in [0, nsalt), a
   hash of the row itself, so a recomputed task assigns the same salts. Rows with a
-  null key match nothing in an equi-join; they are spread too, so a large null group
-  does not land in one task either.
+  null key match nothing in an equi-join; they get a negative salt, also from the
+  row hash, which no right row carries, so a large null group is spread over many
+  tasks instead of landing in the one that hashes null.
 * `replicate` copies each right row of a hot key to every salt of that key.
 
 Joining on keys + salt then yields exactly the rows of the unsalted join, with a hot
@@ -91,10 +92,10 @@ def _any_null(keys: Sequence[str]):
 
 
 def spread(df: DataFrame, keys: Sequence[str], hot: HotKeys, policy: SkewPolicy = DEFAULT_SKEW) -> DataFrame:
-    """Add SALT: hash-of-row modulo the key's salt count for hot keys, a spread over
-    policy.null_salts for null keys, 0 otherwise."""
+    """Add SALT: hash-of-row modulo the key's salt count for hot keys, a negative
+    hash-based salt for null keys (never matched), 0 otherwise."""
     row_hash = F.xxhash64(*[F.col(c) for c in df.columns if c != SALT])
-    null_salt = F.pmod(row_hash, F.lit(policy.null_salts))
+    null_salt = F.lit(-1) - F.pmod(row_hash, F.lit(policy.null_salts))
     if hot.empty:
         return df.withColumn(SALT, F.when(_any_null(keys), null_salt).otherwise(F.lit(0)).cast("int"))
     salted = df.join(F.broadcast(hot.frame), list(keys), "left")
@@ -113,9 +114,12 @@ def spread(df: DataFrame, keys: Sequence[str], hot: HotKeys, policy: SkewPolicy
 
 
 def replicate(df: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
-    """Add SALT: every salt 0..nsalt-1 for rows of hot keys, 0 for the rest."""
+    """Add SALT: every salt 0..nsalt-1 for rows of hot keys, 0 for the rest.
+
+    The salt is produced by a generator even when no key is hot, so the optimizer
+    keeps it as a join key and the null-key spread on the other side survives."""
     if hot.empty:
-        return df.withColumn(SALT, F.lit(0))
+        return df.withColumn(SALT, F.explode(F.array(F.lit(0))))
     salted = df.join(F.broadcast(hot.frame), list(keys), "left")
     n = F.coalesce(F.col(NSALT), F.lit(1))
     return salted.withColumn(SALT, F.explode(F.sequence(F.lit(0), n - 1))).select(*df.columns, SALT)
