@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from handover.config import DEFAULT_SKEW, MarketConfig, SkewPolicy
 from handover.functions.columns import geohash_prefix, null_safe_size
-from handover.operators.skew import SALT, WEIGHT, hot_keys, key_counts, replicate, salted_join, spread
+from handover.operators.skew import SALT, WEIGHT, HotKeys, hot_keys, key_counts, replicate, salted_join, spread
 
 TELCO_COLUMNS = ("gender", "age_cat", "cellular_carriers", "connection_type")
 AREA_COLUMNS = ("admin1", "admin2", "admin3")
@@ -195,6 +195,7 @@ def aligned_enrich(
     months_by_market: Mapping[str, int],
     weights: DataFrame | None = None,
     policy: SkewPolicy = DEFAULT_SKEW,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Left-join monthly feeds on (market, old_ifa, month) and home on (market,
     old_ifa), then explode carriers in place (a null or empty list keeps the row
@@ -203,12 +204,14 @@ def aligned_enrich(
     Home rows carry no month; they are copied to each of the market's months so
     that every join of the phase uses the same keys and the wide side is shuffled
     once. `weights` (market, old_ifa, month, weight) defaults to the flat table's
-    rows per key.
+    rows per key; a precomputed `hot` list (any superset of the hot keys gives the
+    same rows) skips that step.
     """
     keys = ["market", "old_ifa", "month"]
-    if weights is None:
-        weights = key_counts(flat, keys)
-    hot = hot_keys(weights, keys, policy)
+    if hot is None:
+        if weights is None:
+            weights = key_counts(flat, keys)
+        hot = hot_keys(weights, keys, policy)
     wide = spread(flat, keys, hot, policy)
 
     n_months = None
