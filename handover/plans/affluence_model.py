@@ -126,12 +126,12 @@ def affluence_model_quality(spark: SparkSession, root: str) -> DataFrame:
     """Held-out accuracy and the held-out share of the most common class."""
     model, test = train_affluence_model(spark, root)
     scored = model.predict(test)
-    acc = scored.agg(F.avg((F.col("predicted") == F.col("label")).cast("double")).alias("accuracy"))
-    majority = (
-        test.groupBy("label").count()
-        .agg((F.max("count") / F.sum("count")).alias("majority_share"))
+    per_label = scored.groupBy("label").agg(
+        F.count(F.lit(1)).alias("n"), F.sum((F.col("predicted") == F.col("label")).cast("long")).alias("hits")
+    )
+    return per_label.agg(
+        (F.sum("hits") / F.sum("n")).alias("accuracy"), (F.max("n") / F.sum("n")).alias("majority_share")
     )
-    return acc.crossJoin(majority)
 
 
 def affluence_model_for_unscored(spark: SparkSession, root: str) -> DataFrame:
