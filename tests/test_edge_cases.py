@@ -6,7 +6,6 @@ from collections import Counter
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from handover.config import MY_JANUARY, MY
 from handover.functions.columns import clean_release_year, geohash_prefix
