@@ -53,6 +53,15 @@ def side_columns(struct: str, prefix: str, fields: Sequence[str] = DEVICE_FIELDS
     return [F.col(f"{struct}.{f}").alias(prefix + f) for f in fields]
 
 
+def side_columns_cleaned(struct: str, prefix: str) -> list[Column]:
+    """The nine non-year fields of one device struct, prefixed, and its cleaned
+    year of manufacture as {prefix}device_year_of_mfg."""
+    return [
+        *side_columns(struct, prefix, DEVICE_NON_YEAR_FIELDS),
+        clean_release_year(F.col(f"{struct}.device_year_of_release")).alias(f"{prefix}device_year_of_mfg"),
+    ]
+
+
 def with_release_years(df: DataFrame) -> DataFrame:
     """Replace old_/new_device_year_of_release by cleaned old_/new_device_year_of_mfg."""
     return df.withColumns(
@@ -89,10 +98,11 @@ def compat_new_side(
     """ID pairs left-joined to every new-side row sharing their new_ifa.
 
     This is the small half of the reference's flattening: it grows the pair table by
-    b(n), not a(o) * b(n), so it is done first and shuffled while still small."""
+    b(n), not a(o) * b(n), so it is done first and shuffled while still small. The
+    release year is cleaned here, once per new-side row, not once per output row."""
     keys = list(partition_keys)
     pairs = id_pairs(switches, keys)
-    new_side = switches.select(*keys, "new_ifa", *side_columns(NEW_STRUCT, "new_"))
+    new_side = switches.select(*keys, "new_ifa", *side_columns_cleaned(NEW_STRUCT, "new_"))
     new_w = key_counts(switches, [*keys, "new_ifa"]).withColumn(WEIGHT, F.col(WEIGHT) * F.col(WEIGHT))
     return salted_join(pairs, new_side, [*keys, "new_ifa"], "left", new_w, policy)
 
@@ -100,8 +110,9 @@ def compat_new_side(
 def compat_old_side(
     switches: DataFrame, partition_keys: Sequence[str] = ("market",), carry: Sequence[str] = ("period",)
 ) -> DataFrame:
-    """Old-side rows keyed by old_ifa, with the `carry` columns of their switch row."""
-    return switches.select(*partition_keys, "old_ifa", *side_columns(OLD_STRUCT, "old_"), *carry)
+    """Old-side rows keyed by old_ifa, with the cleaned release year and the `carry`
+    columns of their switch row."""
+    return switches.select(*partition_keys, "old_ifa", *side_columns_cleaned(OLD_STRUCT, "old_"), *carry)
 
 
 def flatten_compat(
@@ -124,4 +135,4 @@ def flatten_compat(
     old_w = key_counts(switches, [*keys, "old_ifa"]).withColumn(WEIGHT, F.col(WEIGHT) * F.col(WEIGHT))
     old_side = compat_old_side(switches, keys, carry)
     joined = salted_join(with_new, old_side, [*keys, "old_ifa"], "left", old_w, policy)
-    return with_release_years(joined).select(*flat_columns(keys, carry))
+    return joined.select(*flat_columns(keys, carry))
