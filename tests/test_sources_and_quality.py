@@ -67,3 +67,14 @@ def test_device_catalogue_keys_are_injective(spark, tmp_root):
     assert len(keys) == len(set(keys)) == 3
     by_name = {(r.device_vendor, r.device_name): r for r in rows}
     assert by_name[("A", None)].sides == 2 and by_name[("A", None)].min_price == 5.0
+
+
+def test_compat_budget_gate(spark, tmp_root):
+    rows = [switch(GOOD, "1" + GOOD[1:]), switch(GOOD, "2" + GOOD[1:]), switch(GOOD, "3" + GOOD[1:])]
+    write_feeds(spark, tmp_root, switches=rows)
+    (size,) = quality.compat_job_size(spark, tmp_root).where(F.col("market") == "MY").collect()
+    # Three rows share one old ID: each meets three old-side rows.
+    assert (size.switch_rows, size.output_rows, size.hottest_old_ifa) == (3, 9, GOOD)
+    quality.require_compat_budget(spark, tmp_root, 9)
+    with pytest.raises(quality.CompatJobTooLarge):
+        quality.require_compat_budget(spark, tmp_root, 8)
