@@ -141,3 +141,21 @@ def test_home_cell_and_areas_follow_the_market(spark, tmp_root):
                 home=[home(A, market="TH", geohash="w6jstz2ev", area=("Prov", "Dist", "Sub"))])
     (row,) = wide_table.th_quarter_wide_table_aligned(spark, tmp_root).collect()
     assert (row.home_geohash6, row.home_province, row.home_district, row.home_sub_district) == ("w6jstz", "Prov", "Dist", "Sub")
+
+
+def test_modes_agree_when_ids_are_unique_and_feeds_have_one_row(spark, tmp_root):
+    # Made-up, distinct IDs: one switch each, at most one row per feed and ID.
+    ids = [f"{i:08x}-0000-4000-8000-{i:012x}" for i in range(1, 9)]
+    switches = [switch(ids[i], ids[i + 4], old_device=device(vendor=f"V{i}", year=f"201{i}_q{i}")) for i in range(4)]
+    write_feeds(
+        spark, tmp_root,
+        switches=switches,
+        telco=[telco(ids[0], carriers=("c1",)), telco(ids[1], carriers=None), telco(ids[2], carriers=())],
+        affluence=[affluence(ids[0], cls="high"), affluence(ids[3], cls="low")],
+        lifestage=[lifestage(ids[1])],
+        home=[home(ids[0]), home(ids[2], geohash="abc")],
+    )
+    compat = compat_month(spark, tmp_root)
+    aligned = wide_table.my_month_wide_table_aligned(spark, tmp_root).drop("life_stage")
+    assert compat.columns == aligned.columns
+    assert Counter(map(tuple, compat.collect())) == Counter(map(tuple, aligned.collect()))
