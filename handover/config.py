@@ -1,6 +1,6 @@
 """Per-market job configuration.
 
-The three original wide-table jobs differ only in which periods each feed is read
+The three wide-table jobs differ only in which periods each feed is read
 for, whether the market has an affluence feed and which home-area columns describe
 it. One `MarketConfig` captures all of that, so a new market is a new entry here
 rather than a new script.

@@ -85,7 +85,7 @@ def compat_key_counts(
     home: DataFrame,
     policy: SkewPolicy = DEFAULT_SKEW,
 ) -> DataFrame:
-    """Exact row counts of the reference-style joins, per (market, old_ifa).
+    """Exact row counts of the legacy-layout joins, per (market, old_ifa).
 
     For an old ID o: P = sum over its switch rows of a(o) * b(n) (a null new ID
     counts 1); T, A, L, H = its telco, affluence, life-stage and home rows, each at
@@ -147,7 +147,7 @@ def compat_enrich(
     counts: DataFrame,
     policy: SkewPolicy = DEFAULT_SKEW,
 ) -> DataFrame:
-    """Every join of the reference job that is keyed on old_ifa, in one phase.
+    """Every join of the legacy layout that is keyed on old_ifa, in one phase.
 
     `pairs_with_new` is the pair table already joined to its new-side rows. It is
     left-joined to the old-side rows (the squaring self-join), then to the telco,

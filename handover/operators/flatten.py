@@ -7,7 +7,7 @@ release year by a cleaned year of manufacture.
 Two flavours exist:
 
 * `flatten_aligned`: one projection, one output row per switch row, no shuffle.
-* `flatten_compat`: the original jobs split both sides off and joined them back on
+* `flatten_compat`: the legacy layout splits both sides off and joins them back on
   one ID each, so a switch (o, n) becomes a(o) * b(n) rows, where a and b count the
   switch rows sharing that old or new ID, and device attributes mix across
   switches. It is reproduced exactly with salted joins so that the all-zero ID,
@@ -97,7 +97,7 @@ def compat_new_side(
 ) -> DataFrame:
     """ID pairs left-joined to every new-side row sharing their new_ifa.
 
-    This is the small half of the reference's flattening: it grows the pair table by
+    This is the small half of the legacy flattening: it grows the pair table by
     b(n), not a(o) * b(n), so it is done first and shuffled while still small. The
     release year is cleaned here, once per new-side row, not once per output row."""
     keys = list(partition_keys)
@@ -121,7 +121,7 @@ def flatten_compat(
     carry: Sequence[str] = ("period",),
     policy: SkewPolicy = DEFAULT_SKEW,
 ) -> DataFrame:
-    """The reference's flattening: ID pairs left-joined to every old-side row with
+    """The legacy flattening: ID pairs left-joined to every old-side row with
     the same old_ifa and every new-side row with the same new_ifa.
 
     `carry` columns (the period or month) come from the matched old-side row, so a

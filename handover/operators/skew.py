@@ -2,7 +2,7 @@
 
 The switch feed is heavily skewed: the opted-out all-zero ID sits on about a tenth of
 all rows, and any key may in principle hold a third of them. A plain shuffle join
-sends every row of a key to one task, and the reference-style joins square such a
+sends every row of a key to one task, and the legacy-layout joins square such a
 group, so one task would have to produce n^2 rows.
 
 The remedy here is explicit salting:

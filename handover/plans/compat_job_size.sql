@@ -1,4 +1,4 @@
--- Per market: totals of the reference-style quarter jobs' per-ID row forecast and the
+-- Per market: totals of the legacy-layout quarter jobs' per-ID row forecast and the
 -- old ID with the most output rows (ties: smallest ID).
 WITH f AS (
 WITH k AS (
