@@ -68,7 +68,10 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _same_edges(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
+    """True when two distinct edge sets are equal: one full outer join finds any
+    edge present on one side only."""
+    joined = a.withColumn("_a", F.lit(True)).join(b.withColumn("_b", F.lit(True)), [PART, "u", "v"], "full_outer")
+    return joined.where(F.col("_a").isNull() | F.col("_b").isNull()).limit(1).count() == 0
 
 
 def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
