@@ -159,3 +159,10 @@ def test_modes_agree_when_ids_are_unique_and_feeds_have_one_row(spark, tmp_root)
     aligned = wide_table.my_month_wide_table_aligned(spark, tmp_root).drop("life_stage")
     assert compat.columns == aligned.columns
     assert Counter(map(tuple, compat.collect())) == Counter(map(tuple, aligned.collect()))
+
+
+def test_union_by_name_matches_struct_fields_too(spark):
+    m1 = spark.createDataFrame([("A", ("V", 1.0))], "old_ifa string, device_old struct<device_vendor:string, price:double>")
+    m2 = spark.createDataFrame([("B", (2.0, "W"))], "old_ifa string, device_old struct<price:double, device_vendor:string>")
+    rows = union_periods([m1, m2]).select("old_ifa", "device_old.device_vendor", "device_old.price").collect()
+    assert sorted(map(tuple, rows)) == [("A", "V", 1.0), ("B", "W", 2.0)]
