@@ -17,18 +17,6 @@ from dataclasses import dataclass, replace
 # The advertising ID of devices that opted out of tracking.
 ZERO_ID = "00000000-0000-0000-0000-000000000000"
 
-# The eight life-stage segments published per market and period.
-SEGMENTS = (
-    "working_adult",
-    "single",
-    "parents_with_teens_(13-17)",
-    "parents_with_kids_(7-12)",
-    "parents_with_kids_(0-6)",
-    "in_a_relationship_married",
-    "expecting_parents",
-    "college_university_student",
-)
-
 QUARTER = ("202101", "202102", "202103")
 
 
@@ -62,14 +50,19 @@ class MarketConfig:
         return self.area_names or self.area_columns
 
     def with_periods(self, switch_periods: tuple[str, ...]) -> MarketConfig:
-        """The same market restricted to the first len(switch_periods) months."""
-        n = len(switch_periods)
+        """The same market for some of its months; every feed keeps the periods that
+        stand at the same positions of its own list."""
+        at = [self.switch_periods.index(p) for p in switch_periods]
+
+        def pick(periods: tuple[str, ...]) -> tuple[str, ...]:
+            return tuple(periods[i] for i in at) if periods else ()
+
         return replace(
             self,
-            switch_periods=tuple(switch_periods),
-            telco_periods=self.telco_periods[:n],
-            lifestage_periods=self.lifestage_periods[:n],
-            affluence_periods=self.affluence_periods[:n],
+            switch_periods=pick(self.switch_periods),
+            telco_periods=pick(self.telco_periods),
+            lifestage_periods=pick(self.lifestage_periods),
+            affluence_periods=pick(self.affluence_periods),
         )
 
 
@@ -98,21 +91,10 @@ MARKETS: dict[str, MarketConfig] = {"MY": MY, "TH": TH}
 
 @dataclass(frozen=True)
 class SkewPolicy:
-    """When and how widely a join key is salted.
-
-    A key is hot when the rows it is expected to produce (its weight) reach
-    `min_weight`. Hot keys are spread over ceil(weight / rows_per_salt) salts,
-    at most `max_salts`. At most `max_keys` keys are salted; the list is broadcast,
-    so its size is bounded by construction. Keys beyond the list are joined the
-    ordinary way, which is exact, just less evenly spread. Rows with a null key
-    never match, so they are spread over `null_salts` tasks without replication.
-    """
+    """When a join key is salted: when its expected rows exceed the total divided by
+    `slices` x the session's shuffle partitions. More slices split keys more finely."""
 
-    min_weight: int = 100_000
-    rows_per_salt: int = 100_000
-    max_salts: int = 512
-    max_keys: int = 10_000
-    null_salts: int = 64
+    slices: int = 2
 
 
 DEFAULT_SKEW = SkewPolicy()

@@ -20,13 +20,14 @@ wide left side is shuffled once and every later join reuses that partitioning.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from handover.config import DEFAULT_SKEW, MarketConfig, SkewPolicy
 from handover.functions.columns import geohash_prefix, null_safe_size
-from handover.operators.skew import SALT, WEIGHT, HotKeys, hot_keys, key_counts, replicate, salted_join, spread
+from handover.operators.skew import ROWS, SALT, WEIGHT, HotKeys, hot_keys, key_counts, replicate, salted_join, spread
 
 TELCO_COLUMNS = ("gender", "age_cat", "cellular_carriers", "connection_type")
 AREA_COLUMNS = ("admin1", "admin2", "admin3")
@@ -76,6 +77,15 @@ def explode_carriers(df: DataFrame, column: str = "cellular_carriers", name: str
 # ---------------------------------------------------------------------------
 # compat mode
 
+LARGEST_COUNT = 2**63 - 1
+
+
+def saturating_product(*factors: Column) -> Column:
+    """Product of non-negative bigints, LARGEST_COUNT where it would exceed a bigint."""
+    exact = reduce(lambda a, b: a * b, factors)
+    size = reduce(lambda a, b: a * b, [f.cast("double") for f in factors])
+    return F.when(size < LARGEST_COUNT * (1 - 1e-15), exact).otherwise(F.lit(LARGEST_COUNT))
+
 
 def compat_key_counts(
     switches: DataFrame,
@@ -91,7 +101,9 @@ def compat_key_counts(
     counts 1); T, A, L, H = its telco, affluence, life-stage and home rows, each at
     least 1; C = carrier elements over its telco rows; W = P*A*L*H.
     pre_carrier_rows = W*T and output_rows = W*T*max(1, W*C). Switch rows with a null
-    old ID form one group in which P = sum of b(n) and nothing matches. Feeds are
+    null old ID form one group in which P = sum of b(n) and nothing matches. A count
+    beyond a bigint is given as LARGEST_COUNT. sum_b is the old ID's rows in the pair
+    table once that is joined to its new side. Feeds are
     (market, ifa, ...) frames. Only aggregates are joined, one row per key each.
     """
     keys = ["market", "old_ifa"]
@@ -104,8 +116,8 @@ def compat_key_counts(
         F.count(F.lit(1)).alias("switch_rows"),
         F.sum(F.coalesce(F.col("b"), F.lit(1))).alias("sum_b"),
     )
-    p = F.when(F.col("old_ifa").isNull(), F.col("sum_b")).otherwise(F.col("switch_rows") * F.col("sum_b"))
-    counts = per_old.select(*keys, "switch_rows", p.alias("P"))
+    p = F.when(F.col("old_ifa").isNull(), F.col("sum_b")).otherwise(saturating_product(F.col("switch_rows"), F.col("sum_b")))
+    counts = per_old.select(*keys, "switch_rows", "sum_b", p.alias("P"))
 
     def per_ifa(df: DataFrame, name: str, extra: dict[str, Column] | None = None) -> DataFrame:
         aggs = [F.count(F.lit(1)).alias(name)] + [v.alias(k) for k, v in (extra or {}).items()]
@@ -123,17 +135,18 @@ def compat_key_counts(
     def at_least_one(c: str) -> Column:
         return F.greatest(F.coalesce(F.col(c), F.lit(0)), F.lit(1)).cast("bigint")
 
-    w = F.col("P") * at_least_one("A") * at_least_one("L") * at_least_one("H")
+    w = saturating_product(F.col("P"), at_least_one("A"), at_least_one("L"), at_least_one("H"))
     counts = counts.select(
         *keys,
         "switch_rows",
+        "sum_b",
         "P",
         at_least_one("T").alias("T"),
         F.coalesce(F.col("C"), F.lit(0)).cast("bigint").alias("C"),
         w.alias("W"),
     )
-    pre = F.col("W") * F.col("T")
-    out = pre * F.greatest(F.lit(1), F.col("W") * F.col("C"))
+    pre = saturating_product(F.col("W"), F.col("T"))
+    out = saturating_product(pre, F.greatest(F.lit(1), saturating_product(F.col("W"), F.col("C"))))
     return counts.withColumns({"pre_carrier_rows": pre, "output_rows": out})
 
 
@@ -164,8 +177,9 @@ def compat_enrich(
     old_ifa); salts are sized by the forecast output rows per old ID.
     """
     keys = ["market", "old_ifa"]
-    hot = hot_keys(counts.select(*keys, F.col("output_rows").alias(WEIGHT)), keys, policy)
-    wide = spread(pairs_with_new, keys, hot, policy)
+    weights = counts.select(*keys, F.col("output_rows").alias(WEIGHT), F.col("sum_b").alias(ROWS))
+    hot = hot_keys(weights.where(F.col("old_ifa").isNotNull()), keys, policy)
+    wide = spread(pairs_with_new, keys, hot, multiplies=True)
     for feed in (old_side, telco, affluence, lifestage, home):
         if feed is not None:
             wide = wide.join(replicate(feed, keys, hot), [*keys, SALT], "left")
@@ -212,7 +226,7 @@ def aligned_enrich(
         if weights is None:
             weights = key_counts(flat, keys)
         hot = hot_keys(weights, keys, policy)
-    wide = spread(flat, keys, hot, policy)
+    wide = spread(flat, keys, hot)
 
     n_months = None
     for code, n in months_by_market.items():

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from handover.config import DEFAULT_SKEW, SkewPolicy
 from handover.functions.columns import DEVICE_FIELDS, DEVICE_NON_YEAR_FIELDS, clean_release_year
-from handover.operators.skew import WEIGHT, key_counts, salted_join
+from handover.operators.skew import ROWS, WEIGHT, key_counts, row_hash, salted_join
 
 OLD_STRUCT = "device_old"
 NEW_STRUCT = "device_new"
@@ -43,11 +43,6 @@ def prefix_columns(df: DataFrame, prefix: str, skip: Sequence[str] = ()) -> Data
     return df.withColumnsRenamed({c: prefix + c for c in df.columns if c not in skip})
 
 
-def id_pairs(switches: DataFrame, keep: Sequence[str] = ("market",)) -> DataFrame:
-    """The (old_ifa, new_ifa) pairs of the switch rows, repeats kept."""
-    return switches.select(*keep, "old_ifa", "new_ifa")
-
-
 def side_columns(struct: str, prefix: str, fields: Sequence[str] = DEVICE_FIELDS) -> list[Column]:
     """Prefixed columns for the fields of one device struct."""
     return [F.col(f"{struct}.{f}").alias(prefix + f) for f in fields]
@@ -92,6 +87,12 @@ def flatten_aligned(
     return with_release_years(flat).select(*flat_columns(lead, middle))
 
 
+def squared_counts(switches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Weights of a self-join: a group of n rows on one key gives n * n rows."""
+    counts = key_counts(switches, keys, ROWS)
+    return counts.withColumn(WEIGHT, F.col(ROWS).cast("double") * F.col(ROWS))
+
+
 def compat_new_side(
     switches: DataFrame, partition_keys: Sequence[str] = ("market",), policy: SkewPolicy = DEFAULT_SKEW
 ) -> DataFrame:
@@ -99,12 +100,14 @@ def compat_new_side(
 
     This is the small half of the legacy flattening: it grows the pair table by
     b(n), not a(o) * b(n), so it is done first and shuffled while still small. The
-    release year is cleaned here, once per new-side row, not once per output row."""
+    release year is cleaned here, once per new-side row, not once per output row.
+    A hash of the whole switch row stays with each pair, so that equal pairs can be
+    spread by the joins on the old ID that follow."""
     keys = list(partition_keys)
-    pairs = id_pairs(switches, keys)
+    pairs = switches.select(*keys, "old_ifa", "new_ifa", row_hash(switches))
     new_side = switches.select(*keys, "new_ifa", *side_columns_cleaned(NEW_STRUCT, "new_"))
-    new_w = key_counts(switches, [*keys, "new_ifa"]).withColumn(WEIGHT, F.col(WEIGHT) * F.col(WEIGHT))
-    return salted_join(pairs, new_side, [*keys, "new_ifa"], "left", new_w, policy)
+    new_w = squared_counts(switches, [*keys, "new_ifa"])
+    return salted_join(pairs, new_side, [*keys, "new_ifa"], "left", new_w, policy, multiplies=True)
 
 
 def compat_old_side(
@@ -131,8 +134,7 @@ def flatten_compat(
     """
     keys = list(partition_keys)
     with_new = compat_new_side(switches, keys, policy)
-    # A group of a rows on one old ID meets a old-side rows: weight a^2.
-    old_w = key_counts(switches, [*keys, "old_ifa"]).withColumn(WEIGHT, F.col(WEIGHT) * F.col(WEIGHT))
+    old_w = squared_counts(switches, [*keys, "old_ifa"])
     old_side = compat_old_side(switches, keys, carry)
-    joined = salted_join(with_new, old_side, [*keys, "old_ifa"], "left", old_w, policy)
+    joined = salted_join(with_new, old_side, [*keys, "old_ifa"], "left", old_w, policy, multiplies=True)
     return joined.select(*flat_columns(keys, carry))

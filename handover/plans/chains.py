@@ -3,14 +3,9 @@
 A switch links its old and new advertising IDs. IDs linked directly or through
 other switches of the same market form one chain: one person moving from device to
 device (or several devices sharing an owner). Edges with a null or the all-zero ID
-are left out, since the placeholder would glue unrelated people together.
-
-Components are found with the alternating large-star / small-star rounds of
-Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014), which
-converge in O(log^2 n) rounds on any graph, however long its chains. Each round is
-two aggregations and two joins over the edge table; lineage is cut after every
-round through the session's checkpoint folder, so a lost executor costs one round,
-not the whole iteration.
+are left out, since the placeholder would glue unrelated people together. A switch
+that names one device on both sides makes that ID a chain of its own, or adds a link
+to the chain it belongs to.
 """
 
 from __future__ import annotations
@@ -19,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from handover.config import ZERO_ID
+from handover.operators.components import connected_components
+from handover.operators.skew import WEIGHT, salted_join
 from handover.sources.storage import cut_lineage
 from handover.sources.tables import SWITCHES, read_table
 
@@ -26,12 +23,11 @@ PART = "market"
 
 
 def switch_edges(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct undirected ID pairs (market, u, v) with u < v by byte order."""
+    """Distinct undirected ID pairs (market, u, v) with u <= v by byte order."""
     sw = read_table(spark, root, SWITCHES)
     ok = (
         F.col("old_ifa").isNotNull() & F.col("new_ifa").isNotNull()
         & (F.col("old_ifa") != ZERO_ID) & (F.col("new_ifa") != ZERO_ID)
-        & (F.col("old_ifa") != F.col("new_ifa"))
     )
     return (
         sw.where(ok)
@@ -40,78 +36,25 @@ def switch_edges(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _both_directions(e: DataFrame) -> DataFrame:
-    return e.select(PART, F.col("u").alias("x"), F.col("v").alias("y")).unionAll(
-        e.select(PART, F.col("v").alias("x"), F.col("u").alias("y"))
-    )
-
-
-def _large_star(e: DataFrame) -> DataFrame:
-    """Connect every strictly larger neighbour of x to the smallest of x's
-    closed neighbourhood."""
-    both = _both_directions(e)
-    m = both.groupBy(PART, "x").agg(F.least(F.min("y"), F.col("x")).alias("m"))
-    return (
-        both.where(F.col("y") > F.col("x"))
-        .join(m, [PART, "x"])
-        .select(PART, F.col("m").alias("u"), F.col("y").alias("v"))
-        .distinct()
-    )
-
-
-def _small_star(e: DataFrame) -> DataFrame:
-    """Connect every node and its smaller neighbours to the smallest of those."""
-    m = e.groupBy(PART, "v").agg(F.min("u").alias("m"))
-    linked = e.join(m, [PART, "v"]).select(PART, F.col("m").alias("u"), F.col("u").alias("v"))
-    pairs = linked.unionAll(m.select(PART, F.col("m").alias("u"), F.col("v")))
-    return pairs.where(F.col("u") != F.col("v")).distinct()
-
-
-def _same_edges(a: DataFrame, b: DataFrame) -> bool:
-    """True when two distinct edge sets are equal: one full outer join finds any
-    edge present on one side only."""
-    joined = a.withColumn("_a", F.lit(True)).join(b.withColumn("_b", F.lit(True)), [PART, "u", "v"], "full_outer")
-    return joined.where(F.col("_a").isNull() | F.col("_b").isNull()).limit(1).count() == 0
-
-
-def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(market, node, component) where component is the smallest node of its
-    connected group. `edges` are distinct (market, u, v) pairs with u < v."""
-    e = cut_lineage(edges.select(PART, "u", "v"), spark, "chain-edges")
-    for _ in range(max_rounds):
-        nxt = cut_lineage(_small_star(_large_star(e)), spark, "chain-round")
-        done = _same_edges(nxt, e)
-        e = nxt
-        if done:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    # Converged: every edge joins a node to its component's smallest node.
-    members = e.select(PART, F.col("v").alias("node"), F.col("u").alias("component"))
-    roots = e.select(PART, F.col("u").alias("node"), F.col("u").alias("component"))
-    return members.unionAll(roots).distinct()
+def _chain_sizes(comp: DataFrame) -> DataFrame:
+    return comp.groupBy(PART, "component").agg(F.count(F.lit(1)).alias("chain_ids"))
 
 
 def switch_chain_lineage(spark: SparkSession, root: str) -> DataFrame:
     """Each ID on a usable switch edge with its chain (the chain's smallest ID), the
     number of IDs in the chain and the number of distinct ID pairs linking them."""
     edges = switch_edges(spark, root)
-    comp = connected_components(spark, edges)
-    sizes = comp.groupBy(PART, "component").agg(F.count(F.lit(1)).alias("chain_ids"))
-    edge_counts = (
-        edges.join(comp.withColumnRenamed("node", "u"), [PART, "u"])
-        .groupBy(PART, "component")
-        .agg(F.count(F.lit(1)).alias("chain_edges"))
-    )
-    return (
-        comp.join(sizes, [PART, "component"])
-        .join(edge_counts, [PART, "component"])
-        .select(PART, F.col("node").alias("ifa"), F.col("component").alias("chain_id"), "chain_ids", "chain_edges")
+    comp = cut_lineage(connected_components(edges, [PART]), spark, "chains")
+    pairs = salted_join(edges, comp.withColumnRenamed("node", "u"), [PART, "u"])
+    edge_counts = pairs.groupBy(PART, "component").agg(F.count(F.lit(1)).alias("chain_edges"))
+    chains = _chain_sizes(comp).join(edge_counts, [PART, "component"])
+    weights = chains.select(PART, "component", F.col("chain_ids").alias(WEIGHT))
+    return salted_join(comp, chains, [PART, "component"], "left", weights).select(
+        PART, F.col("node").alias("ifa"), F.col("component").alias("chain_id"), "chain_ids", "chain_edges"
     )
 
 
 def switch_chain_lengths(spark: SparkSession, root: str) -> DataFrame:
     """Number of chains per market and chain size (IDs in the chain)."""
-    comp = connected_components(spark, switch_edges(spark, root))
-    sizes = comp.groupBy(PART, "component").agg(F.count(F.lit(1)).alias("chain_ids"))
+    sizes = _chain_sizes(connected_components(switch_edges(spark, root), [PART]))
     return sizes.groupBy(PART, "chain_ids").agg(F.count(F.lit(1)).alias("chains"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from handover.config import DEFAULT_SKEW, ZERO_ID, SkewPolicy
 from handover.functions.columns import DEVICE_FIELDS, clean_release_year
-from handover.operators.skew import WEIGHT, key_counts, salted_join
+from handover.operators.skew import salted_join
 from handover.sources.tables import SWITCHES, read_table
 
 
@@ -233,12 +233,7 @@ def switch_id_links(spark: SparkSession, root: str, policy: SkewPolicy = DEFAULT
         .distinct()
     )
     keys = ["market", "link_ifa"]
-    weights = (
-        key_counts(first, keys, "a")
-        .join(key_counts(second, keys, "b"), keys)
-        .select(*keys, (F.col("a") * F.col("b")).alias(WEIGHT))
-    )
-    links = salted_join(first, second, keys, "inner", weights, policy).where(F.col("first_period") <= F.col("second_period"))
+    links = salted_join(first, second, keys, "inner", policy=policy, multiplies=True).where(F.col("first_period") <= F.col("second_period"))
     return links.select("market", "first_old_ifa", "link_ifa", "second_new_ifa", "first_period", "second_period").distinct()
 
 

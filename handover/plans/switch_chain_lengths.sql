@@ -2,7 +2,7 @@
 WITH RECURSIVE e AS (
   SELECT DISTINCT market, least(old_ifa, new_ifa) AS u, greatest(old_ifa, new_ifa) AS v
   FROM device_switches
-  WHERE old_ifa IS NOT NULL AND new_ifa IS NOT NULL AND old_ifa <> new_ifa
+  WHERE old_ifa IS NOT NULL AND new_ifa IS NOT NULL
     AND old_ifa <> '00000000-0000-0000-0000-000000000000' AND new_ifa <> '00000000-0000-0000-0000-000000000000'
 ),
 d AS (SELECT market, u AS a, v AS b FROM e UNION ALL SELECT market, v, u FROM e),

@@ -28,15 +28,8 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame, spark: SparkSession, name: str = "stage") -> DataFrame:
-    """Materialise `df` reliably and return a frame that reads it back.
-
-    Uses DataFrame.checkpoint when the SparkContext has a checkpoint folder, else a
-    Parquet table in a fresh folder under the checkpoint root. Either way the data
-    lives on shared storage, so a lost executor does not force a recompute of the
-    whole lineage.
-    """
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
+    """Write `df` once as Parquet in a fresh folder on shared storage and return a
+    frame that reads it back, so that a lost executor recomputes nothing before it."""
     path = fresh_dir(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

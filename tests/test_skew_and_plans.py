@@ -12,7 +12,7 @@ from handover.config import MY, SkewPolicy
 from handover.operators.skew import salted_join
 from handover.plans import flows, quality, wide_table
 
-TINY = SkewPolicy(min_weight=3, rows_per_salt=2, max_salts=6, max_keys=3, null_salts=4)
+TINY = SkewPolicy(slices=40)
 
 
 def plan_text(df) -> str:
