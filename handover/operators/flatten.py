@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from handover.config import DEFAULT_SKEW, SkewPolicy
 from handover.functions.columns import DEVICE_FIELDS, DEVICE_NON_YEAR_FIELDS, clean_release_year
-from handover.operators.skew import ROWS, WEIGHT, key_counts, row_hash, salted_join
+from handover.operators.skew import ROW_HASH, ROWS, WEIGHT, key_counts, row_hash, salted_join
 
 OLD_STRUCT = "device_old"
 NEW_STRUCT = "device_new"
@@ -43,6 +43,11 @@ def prefix_columns(df: DataFrame, prefix: str, skip: Sequence[str] = ()) -> Data
     return df.withColumnsRenamed({c: prefix + c for c in df.columns if c not in skip})
 
 
+def id_pairs(switches: DataFrame, keep: Sequence[str] = ("market",)) -> DataFrame:
+    """The (old_ifa, new_ifa) pairs of the switch rows, repeats kept."""
+    return switches.select(*keep, "old_ifa", "new_ifa")
+
+
 def side_columns(struct: str, prefix: str, fields: Sequence[str] = DEVICE_FIELDS) -> list[Column]:
     """Prefixed columns for the fields of one device struct."""
     return [F.col(f"{struct}.{f}").alias(prefix + f) for f in fields]
@@ -104,7 +109,7 @@ def compat_new_side(
     A hash of the whole switch row stays with each pair, so that equal pairs can be
     spread by the joins on the old ID that follow."""
     keys = list(partition_keys)
-    pairs = switches.select(*keys, "old_ifa", "new_ifa", row_hash(switches))
+    pairs = id_pairs(switches.withColumn(ROW_HASH, row_hash(switches)), [*keys, ROW_HASH])
     new_side = switches.select(*keys, "new_ifa", *side_columns_cleaned(NEW_STRUCT, "new_"))
     new_w = squared_counts(switches, [*keys, "new_ifa"])
     return salted_join(pairs, new_side, [*keys, "new_ifa"], "left", new_w, policy, multiplies=True)
