@@ -24,22 +24,25 @@ WINDOW = 8
 BINS = 32
 
 
-def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
-    """doc_id and the counts of every whole text; null counts as empty.
+def text_statistics(docs: DataFrame, text: str = "text", with_document: bool = False) -> DataFrame:
+    """doc_id and the counts of every whole text; null counts as empty. `with_document`
+    keeps each row's own columns beside them, as one struct.
 
     n_words, word_chars (characters in words), n_symbols (of #*$%&|<>), n_dup_lines (lines
     with a word that equal an earlier one), n_repeat_words (words inside an eight-word
     window that occurs more than once), n_loud (A-Z and exclamation marks)."""
     given = F.coalesce(F.col(text), F.lit(""))
-    split = docs.select(F.col("doc_id").cast("long").alias("doc_id"), given.alias("text")).select(
-        "doc_id",
+    whole = [F.struct(*docs.columns).alias("document")] if with_document else []
+    kept = ["doc_id", *(["document"] if with_document else [])]
+    split = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *whole, given.alias("text")).select(
+        *kept,
         F.array_remove(F.split("text", WORD_BREAKS), "").alias("words"),
         F.filter(F.split("text", "\n", -1), lambda line: line.rlike("[^ \\t-\\r]")).alias("lines"),
         (F.length("text") - F.length(F.regexp_replace("text", "[#*$%&|<>]+", ""))).alias("n_symbols"),
         (F.length("text") - F.length(F.regexp_replace("text", "[A-Z!]+", ""))).alias("n_loud"),
     )
     counted = split.select(
-        "doc_id",
+        *kept,
         F.size("words").alias("n_words"),
         F.length(F.array_join("words", "")).alias("word_chars"),
         "n_symbols",
@@ -50,7 +53,7 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     starts = F.sequence(F.lit(1), F.greatest(F.col("n_words") - (WINDOW - 1), F.lit(1)))
     windows = counted.withColumn("windows", F.transform(starts, lambda i: F.xxhash64(F.slice("hashes", i, WINDOW))))
     return windows.drop("hashes").withColumn("n_repeat_words", _covered_by_repeats()).select(
-        "doc_id",
+        *kept,
         *[F.col(c).cast("long").alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_loud")],
     )
 
@@ -122,13 +125,14 @@ def _thresholds(labelled: DataFrame) -> dict[str, list[float]]:
     return {name: sorted(set(found[i] or [])) for i, name in enumerate(features())}
 
 
+def _bin(value: Column, cuts: list[float]) -> Column:
+    """How many of the thresholds the value exceeds."""
+    return F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: value > cut)).alias("bin")
+
+
 def _best_condition(rows: DataFrame, thresholds: dict[str, list[float]]) -> Condition | None:
     """The condition with the highest information gain for poor documents (label 0)."""
-    bins = [
-        F.struct(F.lit(name).alias("name"), F.size(F.filter(F.array(*map(F.lit, cuts)), lambda t, v=features()[name]: v > t)).alias("bin"))
-        for name, cuts in thresholds.items()
-        if cuts
-    ]
+    bins = [F.struct(F.lit(name).alias("name"), _bin(features()[name], cuts)) for name, cuts in thresholds.items() if cuts]
     if not bins:
         return None
     counts = rows.select(F.explode(F.array(*bins)).alias("b"), "poor").groupBy("b.name", "b.bin").agg(

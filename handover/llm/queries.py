@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from handover.llm import bpe, exact_dedup, mixing, quality_rules, sharding
+from handover.llm import bpe, exact_dedup, html_text, language_model, mixing, quality_rules, sharding, simhash, warc
 from handover.sources.storage import cut_lineage, fresh_dir
 from handover.sources.tables import read_table
 
@@ -23,6 +23,22 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def score_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's log10 probability under a recurrent and a unigram model."""
+    return language_model.score_documents(read_table(spark, root, DOCUMENTS))
+
+
+def archive_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to web archives and report the records read back from them."""
+    index = warc.write_archives(read_table(spark, root, PAGES), fresh_dir(spark, "archives"))
+    return warc.read_archives(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page and its length in code points."""
+    return html_text.extract_text(read_table(spark, root, PAGES)).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def shard_documents(spark: SparkSession, root: str, n_shards: int = 24) -> DataFrame:
     """Every document with its shard, shards holding nearly equal bytes."""
     docs = read_table(spark, root, DOCUMENTS)
@@ -46,6 +62,7 @@ def shard_documents(spark: SparkSession, root: str, n_shards: int = 24) -> DataF
 
 def learned_quality(spark: SparkSession, root: str, statistics: DataFrame) -> list[quality_rules.Rule]:
     """Rules learned from the labelled ones among documents with known statistics."""
+    statistics = statistics.drop("document")
     labels = read_table(spark, root, LABELS).select(F.col("doc_id").cast("long").alias("doc_id"), "quality")
     labelled = cut_lineage(statistics.where(~quality_rules.base_failed()).join(labels, "doc_id"), spark, "labelled")
     return quality_rules.learn_rules(labelled)
@@ -85,3 +102,9 @@ def mix_documents(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the one that stays of its group of equal texts."""
     return exact_dedup.duplicate_groups(read_table(spark, root, DOCUMENTS))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its fingerprint and its component of near duplicates."""
+    found = simhash.near_duplicates(read_table(spark, root, DOCUMENTS))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
