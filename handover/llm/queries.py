@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from handover.llm import bpe, exact_dedup, html_text, language_model, mixing, quality_rules, sharding, simhash, warc
+from handover.llm import bpe, exact_dedup, html_text, language_model, mixing, quality_rules, sharding, simhash, suffix_dedup, warc
 from handover.sources.storage import cut_lineage, fresh_dir
 from handover.sources.tables import read_table
 
@@ -108,3 +108,15 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its fingerprint and its component of near duplicates."""
     found = simhash.near_duplicates(read_table(spark, root, DOCUMENTS))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with how much of it repeats passages of earlier documents."""
+    left = suffix_dedup.remove_repeats(read_table(spark, root, DOCUMENTS))
+    return left.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
