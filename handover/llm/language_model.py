@@ -42,7 +42,7 @@ UNITS = 16
 KNOWN = 1 << 19
 SMOOTHING = 0.1
 WINDOW = 16
-STREAMS = 256
+STREAMS = 512
 PIECE_BYTES = 32 << 20
 MERGED_AT_ONCE = 64
 

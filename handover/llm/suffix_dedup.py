@@ -132,12 +132,8 @@ def suffix_places(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tu
         fresh = moved[place[live]] + len(live)
         old = np.ones(len(transform) + len(live), bool)
         old[fresh] = False
-        # Strings that have ended keep their last suffix; its place moves with the others.
-        ended = np.flatnonzero(sizes < step)
         longer = np.zeros(len(old), np.uint8)
         longer[old] = transform
-        if len(ended):
-            place[ended] = np.flatnonzero(old)[place[ended]]
         transform, place[live] = longer, fresh
     # Walk through the finished transform once more to name every suffix.
     step_to = np.empty(len(transform), np.int64)
