@@ -35,7 +35,7 @@ from handover.sources.storage import cut_lineage
 ANCHOR = 12
 MOST_WINDOWS = 64  # in one string, which bounds the rounds
 PART_BYTES = 12 << 20
-SORTED_AT_ONCE = 20_000
+SORTED_AT_ONCE = 2_000
 SLICE = 4 << 20
 # The columns of a table of strings besides their bytes.
 DOC, CHECK, START, SIZE = range(4)
@@ -46,12 +46,16 @@ def _words(data: np.ndarray) -> np.ndarray:
     return np.lib.stride_tricks.as_strided(data, (len(data) - 7, 8), (1, 1)).copy().view("<u8").ravel()
 
 
-def anchor_hashes(words: np.ndarray, length: int) -> np.ndarray:
-    """For each window start, the smallest hash of a piece of ANCHOR bytes in the window."""
+def piece_hashes(words: np.ndarray) -> np.ndarray:
+    """Hash of the ANCHOR bytes from each position on."""
     lowest = words[: -(ANCHOR - 8)] * np.uint64(0x9E3779B97F4A7C15) ^ words[ANCHOR - 8 :] * np.uint64(0xC2B2AE3D27D4EB4F)
     lowest ^= lowest >> np.uint64(29)
     lowest *= np.uint64(0xBF58476D1CE4E5B9)
-    lowest ^= lowest >> np.uint64(32)
+    return lowest ^ lowest >> np.uint64(32)
+
+
+def anchor_hashes(lowest: np.ndarray, length: int) -> np.ndarray:
+    """For each window start, the smallest of the `piece_hashes` in the window."""
     pieces, reach = length - ANCHOR + 1, 1
     while 2 * reach <= pieces:
         lowest = np.minimum(lowest[:-reach], lowest[reach:])
@@ -72,7 +76,7 @@ def cut_strings(data: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.nd
     at, text = _ragged(begins, windows), np.repeat(np.arange(len(sizes)), windows)
     if not len(at):
         return np.zeros(0, np.uint64), text, at, at
-    anchors = anchor_hashes(_words(data), length)[at]
+    anchors = anchor_hashes(piece_hashes(_words(data)), length)[at]
     new = np.ones(len(at), bool)
     new[1:] = (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])
     first = np.flatnonzero(new)
@@ -106,7 +110,7 @@ def settle_equal(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
 
 
 def shared_anchors(anchors: np.ndarray, docs: np.ndarray) -> np.ndarray:
-    """Strings whose anchor is in more than one document, ordered by anchor."""
+    """Positions of strings whose anchor is in more than one document, ordered by anchor."""
     order = np.lexsort((docs, anchors))
     new = np.ones(len(order), bool)
     new[1:] = anchors[order[1:]] != anchors[order[:-1]]
@@ -116,6 +120,35 @@ def shared_anchors(anchors: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return order[np.repeat(several, size)]
 
 
+def shared_surroundings(
+    words: np.ndarray, pieces: np.ndarray, anchors: np.ndarray, starts: np.ndarray, sizes: np.ndarray, docs: np.ndarray, length: int
+) -> np.ndarray:
+    """Marks strings that can share a window with another document.
+
+    A shared window has its anchor and `length` - ANCHOR more bytes, at least half of them
+    on one side. So the anchor and that many bytes before or after it, at any of its
+    places in the string, must occur in both documents."""
+    side = (length - ANCHOR) // 2
+    count = sizes - ANCHOR + 1
+    at, string = _ragged(starts, count), np.repeat(np.arange(len(starts)), count)
+    here = pieces[at] == anchors[string]
+    at, string = at[here], string[here]
+    keys, owners = [], []
+    for sign, first in ((1, ANCHOR), (2, -side)):
+        inside = at + first + side <= starts[string] + sizes[string] if first > 0 else at + first >= starts[string]
+        place, owner = at[inside] + first, string[inside]
+        key = anchors[owner] * np.uint64(2 * sign + 1)
+        for o in [*range(0, side - 8, 8), side - 8]:
+            key = (key ^ words[place + o]) * np.uint64(0x9E3779B97F4A7C15)
+            key ^= key >> np.uint64(29)
+        keys.append(key)
+        owners.append(owner)
+    key, owner = np.concatenate(keys), np.concatenate(owners)
+    likely = np.zeros(len(starts), bool)
+    likely[owner[shared_anchors(key, docs[owner])]] = True
+    return likely
+
+
 def suffix_places(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """String number and offset of all suffixes of the strings, in their sorted order.
 
@@ -224,9 +257,12 @@ def removed_spans(docs: DataFrame, length: int) -> DataFrame:
         settled = settle_equal(_content_hash(words, at, size), doc)
         found = [_spans(meta, settled)]
         left = np.flatnonzero(~settled)
-        anchors = anchor_hashes(words, length)[at[left]]
+        pieces = piece_hashes(words)
+        anchors = anchor_hashes(pieces, length)[at[left]]
         chosen = shared_anchors(anchors, doc[left])
         left, anchors = left[chosen], anchors[chosen]
+        likely = shared_surroundings(words, pieces, anchors, at[left], size[left], doc[left], length)
+        left, anchors = left[likely], anchors[likely]
         begin = 0
         while begin < len(left):
             end = int(np.searchsorted(anchors, anchors[min(begin + SORTED_AT_ONCE, len(left)) - 1], side="right"))
