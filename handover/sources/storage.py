@@ -2,8 +2,8 @@
 
 Jobs that must survive executor loss keep their state under the cluster's
 checkpoint folder (`spark.checkpoint.dir`), which on a cluster is shared storage.
-The setting is read from the session; only when it is unset do we fall back to a
-folder under the SQL warehouse directory.
+The setting is read from the session. Where it is unset, a local run uses a folder under
+the SQL warehouse directory, and a run on a cluster is refused.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_handover_checkpoints"
     return root.rstrip("/")
