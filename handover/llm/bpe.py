@@ -36,7 +36,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 SPACE = regex.compile(r" (?=\S)")
 TWO_SPACES = regex.compile(r" (?:\s|$)")
 NEVER = 1 << 60
-KEPT_WORDS = 400_000
+KEPT_WORDS = 150_000
 
 
 class Remembered(dict):
