@@ -38,7 +38,7 @@ PART_BYTES = 12 << 20
 SORTED_AT_ONCE = 2_000
 SLICE = 4 << 20
 # The columns of a table of strings besides their bytes.
-DOC, CHECK, START, SIZE = range(4)
+DOC, CHECK, START, SIZE, ANCHOR_HASH = range(5)
 
 
 def _words(data: np.ndarray) -> np.ndarray:
@@ -46,9 +46,10 @@ def _words(data: np.ndarray) -> np.ndarray:
     return np.lib.stride_tricks.as_strided(data, (len(data) - 7, 8), (1, 1)).copy().view("<u8").ravel()
 
 
-def piece_hashes(words: np.ndarray) -> np.ndarray:
-    """Hash of the ANCHOR bytes from each position on."""
-    lowest = words[: -(ANCHOR - 8)] * np.uint64(0x9E3779B97F4A7C15) ^ words[ANCHOR - 8 :] * np.uint64(0xC2B2AE3D27D4EB4F)
+def piece_hashes(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Hash of pieces of ANCHOR bytes, each given by its first and its last eight."""
+    lowest = first * np.uint64(0x9E3779B97F4A7C15)
+    lowest ^= last * np.uint64(0xC2B2AE3D27D4EB4F)
     lowest ^= lowest >> np.uint64(29)
     lowest *= np.uint64(0xBF58476D1CE4E5B9)
     return lowest ^ lowest >> np.uint64(32)
@@ -69,14 +70,14 @@ def _ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)
 
 
-def cut_strings(data: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor, text number, start in `data` and size of every string of the joined texts."""
+def cut_strings(words: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor, text number, start and size of every string of the joined texts."""
     begins = np.cumsum(sizes) - sizes
     windows = np.maximum(sizes - length + 1, 0)
     at, text = _ragged(begins, windows), np.repeat(np.arange(len(sizes)), windows)
     if not len(at):
         return np.zeros(0, np.uint64), text, at, at
-    anchors = anchor_hashes(piece_hashes(_words(data)), length)[at]
+    anchors = anchor_hashes(piece_hashes(words[: 8 - ANCHOR], words[ANCHOR - 8 :]), length)[at]
     new = np.ones(len(at), bool)
     new[1:] = (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])
     first = np.flatnonzero(new)
@@ -120,8 +121,19 @@ def shared_anchors(anchors: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return order[np.repeat(several, size)]
 
 
+def equal_to_earlier(
+    words: np.ndarray, anchors: np.ndarray, starts: np.ndarray, sizes: np.ndarray, docs: np.ndarray
+) -> np.ndarray:
+    """Marks strings that equal a string of a document with a smaller ID. Equal strings have
+    equal anchors, so only those whose anchor is in several documents are compared."""
+    settled = np.zeros(len(anchors), bool)
+    several = shared_anchors(anchors, docs)
+    settled[several] = settle_equal(_content_hash(words, starts[several], sizes[several]), docs[several])
+    return settled
+
+
 def shared_surroundings(
-    words: np.ndarray, pieces: np.ndarray, anchors: np.ndarray, starts: np.ndarray, sizes: np.ndarray, docs: np.ndarray, length: int
+    words: np.ndarray, anchors: np.ndarray, starts: np.ndarray, sizes: np.ndarray, docs: np.ndarray, length: int
 ) -> np.ndarray:
     """Marks strings that can share a window with another document.
 
@@ -131,7 +143,7 @@ def shared_surroundings(
     side = (length - ANCHOR) // 2
     count = sizes - ANCHOR + 1
     at, string = _ragged(starts, count), np.repeat(np.arange(len(starts)), count)
-    here = pieces[at] == anchors[string]
+    here = piece_hashes(words[at], words[at + ANCHOR - 8]) == anchors[string]
     at, string = at[here], string[here]
     keys, owners = [], []
     for sign, first in ((1, ANCHOR), (2, -side)):
@@ -156,12 +168,12 @@ def suffix_places(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tu
     has symbols left writes the next one beside its last suffix. A stable sort of all
     symbols written so far maps each to the place of the suffix that it begins."""
     count = len(starts)
-    transform, place = np.zeros(count, np.uint8), np.arange(count)
+    transform, place = np.zeros(count, np.uint8), np.arange(count, dtype=np.int32)
     for step in range(1, int(sizes.max(initial=0)) + 1):
         live = np.flatnonzero(sizes >= step)
         transform[place[live]] = data[starts[live] + sizes[live] - step] + 1  # 0 stands for no symbol; no UTF-8 byte is 255
-        moved = np.empty(len(transform), np.int64)
-        moved[np.argsort(transform, kind="stable")] = np.arange(len(transform))
+        moved = np.empty(len(transform), np.int32)
+        moved[np.argsort(transform, kind="stable")] = np.arange(len(transform), dtype=np.int32)
         fresh = moved[place[live]] + len(live)
         old = np.ones(len(transform) + len(live), bool)
         old[fresh] = False
@@ -227,13 +239,14 @@ def removed_spans(docs: DataFrame, length: int) -> DataFrame:
             raw = list(texts(piece.column(2)))
             sizes = np.fromiter(map(len, raw), np.int64, len(raw))
             data = np.frombuffer(b"".join([*raw, bytes(length + 16)]), np.uint8)
-            anchors, text, at, size = cut_strings(data, sizes, length)
+            words = _words(data)
+            anchors, text, at, size = cut_strings(words, sizes, length)
             if not len(anchors):
                 continue
             ids, checks = (piece.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
             begins = np.cumsum(sizes) - sizes
-            meta = np.array([ids[text], checks[text], at - begins[text], size], np.int64)
-            settled = settle_equal(_content_hash(_words(data), at, size), meta[DOC])
+            meta = np.array([ids[text], checks[text], at - begins[text], size, anchors.view(np.int64)], np.int64)
+            settled = equal_to_earlier(words, anchors, at, size, meta[DOC])
             rows = [(-1 - piece.num_rows % parts, int(settled.sum()), _pack(meta[:, settled]), b"")]
             left = np.flatnonzero(~settled)
             part = (anchors[left] % np.uint64(parts)).astype(np.int64)
@@ -248,20 +261,18 @@ def removed_spans(docs: DataFrame, length: int) -> DataFrame:
 
     def compare(key: tuple, table: pa.Table) -> pa.Table:
         unpack = zstandard.ZstdDecompressor().decompress
-        meta = np.hstack([np.frombuffer(unpack(m), np.int64).reshape(4, -1) for m in table["meta"].to_pylist()])
+        meta = np.hstack([np.frombuffer(unpack(m), np.int64).reshape(5, -1) for m in table["meta"].to_pylist()])
         if key[0].as_py() < 0:
             return pa.Table.from_batches([_spans(meta, np.arange(meta.shape[1]))])
         data = np.frombuffer(b"".join([*map(unpack, table["body"].to_pylist()), bytes(length + 16)]), np.uint8)
-        words, size, doc = _words(data), meta[SIZE], meta[DOC]
+        words, size, doc, anchors = _words(data), meta[SIZE], meta[DOC], meta[ANCHOR_HASH].view(np.uint64)
         at = np.cumsum(size) - size
-        settled = settle_equal(_content_hash(words, at, size), doc)
+        settled = equal_to_earlier(words, anchors, at, size, doc)
         found = [_spans(meta, settled)]
         left = np.flatnonzero(~settled)
-        pieces = piece_hashes(words)
-        anchors = anchor_hashes(pieces, length)[at[left]]
-        chosen = shared_anchors(anchors, doc[left])
-        left, anchors = left[chosen], anchors[chosen]
-        likely = shared_surroundings(words, pieces, anchors, at[left], size[left], doc[left], length)
+        left = left[shared_anchors(anchors[left], doc[left])]
+        anchors = anchors[left]
+        likely = shared_surroundings(words, anchors, at[left], size[left], doc[left], length)
         left, anchors = left[likely], anchors[likely]
         begin = 0
         while begin < len(left):
