@@ -47,12 +47,12 @@ def _words(data: np.ndarray) -> np.ndarray:
 
 
 def piece_hashes(first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """Hash of pieces of ANCHOR bytes, each given by its first and its last eight."""
+    """32-bit hash of pieces of ANCHOR bytes, each given by its first and its last eight."""
     lowest = first * np.uint64(0x9E3779B97F4A7C15)
     lowest ^= last * np.uint64(0xC2B2AE3D27D4EB4F)
     lowest ^= lowest >> np.uint64(29)
     lowest *= np.uint64(0xBF58476D1CE4E5B9)
-    return lowest ^ lowest >> np.uint64(32)
+    return (lowest ^ lowest >> np.uint64(32)).astype(np.uint32)
 
 
 def anchor_hashes(lowest: np.ndarray, length: int) -> np.ndarray:
@@ -76,7 +76,7 @@ def cut_strings(words: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.n
     windows = np.maximum(sizes - length + 1, 0)
     at, text = _ragged(begins, windows), np.repeat(np.arange(len(sizes)), windows)
     if not len(at):
-        return np.zeros(0, np.uint64), text, at, at
+        return np.zeros(0, np.uint32), text, at, at
     anchors = anchor_hashes(piece_hashes(words[: 8 - ANCHOR], words[ANCHOR - 8 :]), length)[at]
     new = np.ones(len(at), bool)
     new[1:] = (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])
@@ -245,7 +245,7 @@ def removed_spans(docs: DataFrame, length: int) -> DataFrame:
                 continue
             ids, checks = (piece.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
             begins = np.cumsum(sizes) - sizes
-            meta = np.array([ids[text], checks[text], at - begins[text], size, anchors.view(np.int64)], np.int64)
+            meta = np.array([ids[text], checks[text], at - begins[text], size, anchors], np.int64)
             settled = equal_to_earlier(words, anchors, at, size, meta[DOC])
             rows = [(-1 - piece.num_rows % parts, int(settled.sum()), _pack(meta[:, settled]), b"")]
             left = np.flatnonzero(~settled)
@@ -265,7 +265,7 @@ def removed_spans(docs: DataFrame, length: int) -> DataFrame:
         if key[0].as_py() < 0:
             return pa.Table.from_batches([_spans(meta, np.arange(meta.shape[1]))])
         data = np.frombuffer(b"".join([*map(unpack, table["body"].to_pylist()), bytes(length + 16)]), np.uint8)
-        words, size, doc, anchors = _words(data), meta[SIZE], meta[DOC], meta[ANCHOR_HASH].view(np.uint64)
+        words, size, doc, anchors = _words(data), meta[SIZE], meta[DOC], meta[ANCHOR_HASH].astype(np.uint64)
         at = np.cumsum(size) - size
         settled = equal_to_earlier(words, anchors, at, size, doc)
         found = [_spans(meta, settled)]
