@@ -171,40 +171,50 @@ def run_window(w: Weights, inputs: np.ndarray, h: np.ndarray) -> tuple[np.ndarra
     return states, kept
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _choose(x: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Log-probability of each row's chosen column under a softmax, and the softmax itself
+    as weights, which take the place of `x`, with their sum in each row."""
+    x -= x.max(axis=1, keepdims=True)
+    logs = x[np.arange(len(x)), chosen]
+    np.exp(x, out=x)
+    total = x @ np.ones(x.shape[1], x.dtype)
+    return logs - np.log(total), x, total
+
+
+def _loss_gradient(weights: np.ndarray, total: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Gradient of the summed loss by the input of `_choose`, in place of its weights."""
+    weights /= total[:, None]
+    weights[np.arange(len(weights)), chosen] -= 1
+    return weights
 
 
 def outputs(w: Weights, h: np.ndarray, targets: np.ndarray, grads: Weights | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """Natural log-probability of each target symbol; with `grads`, adds the gradients of
     the summed loss to them and returns its gradient by h as well."""
-    rows = np.arange(len(targets))
     cls = np.where(targets < HEAD, targets // CLASS_SIZE, targets - HEAD + CLASSES)
-    logs = _log_softmax(h @ w["classes"] + w["class_bias"])
-    found = logs[rows, cls].astype(np.float64)
-    back = None
+    order = np.argsort(cls.astype(np.uint16), kind="stable")
+    h, targets, cls = h[order], targets[order], cls[order]
+    logs, weights, total = _choose(h @ w["classes"] + w["class_bias"], cls)
+    logs, back = logs.astype(np.float64), None
     if grads is not None:
-        d = np.exp(logs)
-        d[rows, cls] -= 1
+        d = _loss_gradient(weights, total, cls)
         grads["classes"] += h.T @ d
         grads["class_bias"] += d.sum(0)
         back = d @ w["classes"].T
-    order = np.argsort(cls, kind="stable")
-    ends = np.searchsorted(cls[order], np.arange(CLASSES + 1))
+    ends = np.searchsorted(cls, np.arange(CLASSES + 1))
     for k in np.flatnonzero(np.diff(ends)):
-        own = order[ends[k] : ends[k + 1]]
+        own = slice(ends[k], ends[k + 1])
         word, mine = targets[own] - k * CLASS_SIZE, h[own]
-        logs = _log_softmax(mine @ w["words"][k] + w["word_bias"][k])
-        at = np.arange(len(own))
-        found[own] += logs[at, word]
+        found, weights, total = _choose(mine @ w["words"][k] + w["word_bias"][k], word)
+        logs[own] += found
         if grads is not None:
-            d = np.exp(logs)
-            d[at, word] -= 1
+            d = _loss_gradient(weights, total, word)
             grads["words"][k] += mine.T @ d
             grads["word_bias"][k] += d.sum(0)
             back[own] += d @ w["words"][k].T
-    return found, back
+    given = np.empty_like(order)
+    given[order] = np.arange(len(order))
+    return logs[given], None if back is None else back[given]
 
 
 def go_back(w: Weights, inputs: np.ndarray, kept: list[tuple], d_states: np.ndarray, grads: Weights) -> None:
