@@ -42,6 +42,7 @@ UNITS = 16
 KNOWN = 1 << 19
 SMOOTHING = 0.1
 WINDOW = 16
+STRETCH = 512  # tokens trained on in a row, which keeps the streams of a group alike in length
 STREAMS = 512
 PIECE_BYTES = 32 << 20
 MERGED_AT_ONCE = 64
@@ -241,7 +242,7 @@ def go_back(w: Weights, inputs: np.ndarray, kept: list[tuple], d_states: np.ndar
 class Adam:
     """Gradient steps scaled by running moments, taken once enough tokens are summed."""
 
-    def __init__(self, w: Weights, rate: float = 0.01, tokens: int = 2048):
+    def __init__(self, w: Weights, rate: float = 0.02, tokens: int = 2048):
         self.w, self.rate, self.least = w, rate, tokens
         self.grads = {k: np.zeros_like(v) for k, v in w.items()}
         self.mean = {k: np.zeros_like(v) for k, v in w.items()}
@@ -286,8 +287,10 @@ def windows(matrix: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndar
 
 
 def learn(w: Weights, sequences: list[np.ndarray], optimiser: Adam) -> None:
-    """One pass of truncated backpropagation over whole texts, the groups in random order."""
-    groups = list(streams(sequences, STREAMS))
+    """One pass of truncated backpropagation over all tokens, the groups in random order.
+    A long text is learned as several stretches, each of which starts from an empty state."""
+    stretches = [s[at : at + STRETCH] for s in sequences for at in range(0, len(s), STRETCH)]
+    groups = list(streams(stretches, STREAMS))
     for i in np.random.default_rng(len(sequences)).permutation(len(groups)):
         matrix = groups[i][1]
         h = np.zeros((matrix.shape[1], UNITS), np.float32)
