@@ -15,14 +15,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from handover.functions.columns import month_position, month_position_by_market
-
-SWITCHES = "device_switches"
-TELCO = "telco_profiles"
-AFFLUENCE = "affluence_scores"
-LIFESTAGE = "lifestage_members"
-HOME = "home_locations"
-HOUSEHOLDS = "households"
-GEOHASH_AREAS = "geohash_areas"
+from handover.sources.layouts import (
+    AFFLUENCE,
+    GEOHASH_AREAS,
+    HOME,
+    HOUSEHOLDS,
+    LIFESTAGE,
+    SWITCHES,
+    TELCO,
+    require_layout,
+)
 
 DOMAIN_TABLES = (SWITCHES, TELCO, AFFLUENCE, LIFESTAGE, HOME, HOUSEHOLDS, GEOHASH_AREAS)
 
@@ -72,8 +74,9 @@ def read_feed(
 
     With month=True a `month` column holds the 1-based position of each row's period
     in its market's list, which is how monthly feeds are aligned with each other.
+    A feed that does not have its expected layout raises SchemaMismatch.
     """
-    df = read_table(spark, root, name)
+    df = require_layout(read_table(spark, root, name), name)
     if periods_by_market is not None:
         df = df.where(market_period_filter(periods_by_market))
         if month:

@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
-from handover.plans.quality import EXPECTED_LAYOUTS
+from handover.sources.layouts import EXPECTED_LAYOUTS
 
 
 def schema(table: str) -> T.StructType:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from handover.plans import flows, quality
+from handover.plans import flows, quality, wide_table
+from handover.sources.layouts import EXPECTED_LAYOUTS, SchemaMismatch
 from handover.sources.tables import read_feed, scan_glob
 
 from builder import device, switch, write_feeds
@@ -41,18 +42,25 @@ def test_validation_writes_valid_and_quarantined_rows(spark, tmp_root):
     assert ["bad_new_ifa", "zero_old_ifa", "null_device_new"] in reasons
 
 
-def test_schema_gate_stops_on_a_wrong_type(spark, tmp_root):
+def retyped(spark, source, target, table, column, dtype):
+    """A copy of the feeds in which one column of one table has another type."""
+    for name in EXPECTED_LAYOUTS:
+        df = spark.read.parquet(f"{source}/{name}.parquet")
+        if name == table:
+            df = df.withColumn(column, F.col(column).cast(dtype))
+        df.write.parquet(f"{target}/{name}.parquet")
+    return target
+
+
+def test_a_job_stops_on_a_mistyped_feed_that_it_reads(spark, tmp_root):
     good = write_feeds(spark, f"{tmp_root}/good", switches=[switch(GOOD, GOOD)])
-    quality.require_conformance(spark, good)
-    bad = f"{tmp_root}/bad"
-    for name in quality.EXPECTED_LAYOUTS:
-        df = spark.read.parquet(f"{good}/{name}.parquet")
-        if name == "households":
-            df = df.withColumn("household_size", F.col("household_size").cast("string"))
-        df.write.parquet(f"{bad}/{name}.parquet")
-    with pytest.raises(quality.SchemaMismatch):
-        quality.require_conformance(spark, bad)
-    rows = {(r.table_name, r.column_name): r.status for r in quality.feed_schema_conformance(spark, bad).collect()}
+    bad = retyped(spark, good, f"{tmp_root}/bad", "telco_profiles", "gender", "binary")
+    with pytest.raises(SchemaMismatch, match="telco_profiles.*gender wrong_type"):
+        wide_table.market_wide_table_all_markets(spark, bad)
+    # Households are no part of the wide table.
+    other = retyped(spark, good, f"{tmp_root}/other", "households", "household_size", "string")
+    assert wide_table.market_wide_table_all_markets(spark, other).count() == 1
+    rows = {(r.table_name, r.column_name): r.status for r in quality.feed_schema_conformance(spark, other).collect()}
     assert rows[("households", "household_size")] == "wrong_type"
     assert rows[("device_switches", "device_old.price")] == "ok"
 
