@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from handover.config import MARKETS
-from handover.plans.wide_table import ALL_MARKETS_COLUMNS, aligned_wide_table
+from handover.plans.wide_table import ALL_MARKETS_COLUMNS, JobFeeds, aligned_wide_table, touched_months
 from handover.sources.storage import fresh_dir
 from handover.sources.tables import SWITCHES, table_path
 
@@ -62,7 +62,10 @@ def start_wide_table_stream(
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        wide = aligned_wide_table(batch.sparkSession, root, MARKETS, switches=batch)
+        # At most one row per market and period of the feed.
+        months = touched_months(batch.select("market", "period").distinct().collect())
+        feeds = JobFeeds(batch.sparkSession, root, MARKETS, batch).for_batch(batch, months)
+        wide = aligned_wide_table(batch.sparkSession, root, MARKETS, feeds=feeds)
         _write_batch(wide, out, batch_id)
         batch.unpersist()
 
