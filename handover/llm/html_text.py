@@ -2,10 +2,16 @@
 
 Every node of a page's tree gets a density: its characters per tag, lowered by the share
 of them that is link text. Menus have many tags and links for few characters, articles
-the opposite. Formatting tags inside a line do not count. The node whose children's densities add up to the most holds the article;
-the lowest density on the path from the body to it is the threshold that any other part
-must reach to be text as well. The measure is that of Sun, Song and Liao, "DOM Based
-Content Extraction via Text Density" (SIGIR 2011).
+the opposite. Formatting tags inside a line do not count. The node whose children's
+densities add up to the most holds the article; the lowest density on the path from the
+body to it is the threshold. Of every other part that reaches it, the subtree whose sum is
+largest is text as well. The measure is that of Sun, Song and Liao, "DOM Based Content
+Extraction via Text Density" (SIGIR 2011).
+
+A density grows with the logarithm of the tags, so single paragraphs stay below the
+threshold that their container sets. Paragraphs and sections beside the article's node are
+therefore kept unless links make up much of them, and headings stay with the text that they
+introduce.
 
 Elements whose name or class says that they are no article text (navigation, forms,
 adverts, reader comments and the like) are left out beforehand.
@@ -47,10 +53,12 @@ ENDS_PARAGRAPH = {
     "p", "pre", "section", "table", "ul",
 }
 CONTAINERS = {"article", "body", "div", "main", "section", "table", "td", "ul", "ol", "blockquote"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+PROSE = {"p", "section", "blockquote", "pre"}
 
 
 class Node:
-    __slots__ = ("name", "parent", "children", "out", "chars", "tags", "link_chars", "link_tags", "density", "sum")
+    __slots__ = ("name", "parent", "children", "out", "chars", "tags", "link_chars", "link_tags", "density", "sum", "largest")
 
     def __init__(self, name: str, parent: Node | None, out: bool):
         self.name, self.parent, self.out = name, parent, out
@@ -106,7 +114,8 @@ def parse(html: str) -> tuple[Node, list[Node]]:
 
 
 def measure(nodes: list[Node]) -> None:
-    """Set density and the sum of the children's densities on every node."""
+    """Set density, the sum of the children's densities, and the node at or below with the
+    largest sum (the outermost of equals) on every node."""
     for node in reversed(nodes):
         link = node.name == "a"
         node.chars = node.tags = node.link_chars = node.link_tags = 0
@@ -131,24 +140,18 @@ def measure(nodes: list[Node]) -> None:
             node.density = chars / tags * max(0.0, math.log(chars / links * tags / link_tags) / max(math.log(base), 1.0))
         else:
             node.density = 0.0
+        node.largest = node
+        for child in node.children:
+            if isinstance(child, Node) and not child.out and child.largest.sum > node.largest.sum:
+                node.largest = child.largest
         if node.parent:
             node.parent.sum += node.sum if node.name in INLINE else node.density
 
 
-def _largest(node: Node) -> Node:
-    """The node with the largest sum at or below `node`, the outermost of equals."""
-    best, stack = node, [node]
-    while stack:
-        at = stack.pop()
-        if at.sum > best.sum:
-            best = at
-        stack.extend(c for c in reversed(at.children) if isinstance(c, Node) and not c.out)
-    return best
-
-
-def select(body: Node) -> set[Node]:
+def select(nodes: list[Node]) -> set[Node]:
     """The subtrees that hold the main text."""
-    top = _largest(body)
+    body = nodes[0]
+    top = body.largest
     threshold, at = top.density, top
     while at.parent:
         at = at.parent
@@ -156,14 +159,41 @@ def select(body: Node) -> set[Node]:
     chosen, stack = {top}, [body]
     while stack:
         node = stack.pop()
-        if node in chosen or node.density < threshold or node.name in INLINE:
+        if node in chosen or node.name in INLINE or not node.chars:
+            continue
+        if node.density >= threshold:
+            chosen.add(node.largest)
+            if node.largest is not node:
+                stack.extend(c for c in node.children if isinstance(c, Node) and not c.out)
+        elif node.parent is top.parent and top.name not in ("article", "main"):
+            if node.name in PROSE and node.link_chars * 4 < node.chars:
+                chosen.add(node)
+    return chosen | _headings(nodes, chosen)
+
+
+def _headings(nodes: list[Node], chosen: set[Node]) -> set[Node]:
+    """Headings outside the chosen subtrees that stand before chosen text, and the page's
+    headline: the last h1 before that text, if the text has none."""
+    inside: set[Node] = set()
+    first, titled = None, False
+    for i, node in enumerate(nodes):
+        if node in chosen or node.parent in inside:
+            inside.add(node)
+            first = i if first is None else first
+            titled = titled or node.name == "h1"
+    found, before_text = set(), False
+    for node in reversed(nodes):
+        if node.out or not node.chars or node.name in INLINE:
             continue
-        below = [c for c in node.children if isinstance(c, Node) and not c.out]
-        if below and top is not node:
-            stack.extend(below)
-        elif not below:
-            chosen.add(node)
-    return chosen
+        if node.name in HEADINGS and node not in inside:
+            if before_text:
+                found.add(node)
+                titled = titled or node.name == "h1"
+        elif any(c.strip() if isinstance(c, str) else c.name in INLINE and c.chars for c in node.children):
+            before_text = node in inside
+    if not titled:
+        found.update([n for n in nodes[:first] if n.name == "h1" and n.chars and not n.out][-1:])
+    return found
 
 
 def blocks(body: Node, chosen: set[Node]) -> list[str]:
@@ -195,7 +225,7 @@ def main_text(html: str | None) -> str:
         return ""
     body, nodes = parse(html)
     measure(nodes)
-    return "\n".join(blocks(body, select(body)))
+    return "\n".join(blocks(body, select(nodes)))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -176,6 +176,18 @@ def test_main_text():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<nav>x</nav>") == ""
 
 
+@pytest.mark.parametrize("part", ["section", "div"])
+def test_main_text_of_an_article_in_parts(part):
+    lines = [f"{i} " + "some words of an article " * 20 for i in range(10)]
+    halves = ["".join(f"<p>{t}</p>" for t in half) for half in (lines[:5], lines[5:])]
+    page = f"""<body><nav><a href=x>Home</a></nav><article><h1>Title</h1><div>By an author</div><{part}>{halves[0]}</{part}>
+      <h2>Second part</h2><{part}>{halves[1]}</{part}><p>The <b>last</b> paragraph stands alone, has a <a href=y>link</a> and a break,<br>
+      and is shorter than the others.</p></article><ul><li><a href=1>More</a><li><a href=2>Even more</a></ul>"""
+    found = html_text.main_text(page).split("\n")
+    last = "The last paragraph stands alone, has a link and a break, and is shorter than the others."
+    assert found == ["Title", *(t.strip() for t in lines[:5]), "Second part", *(t.strip() for t in lines[5:]), last]
+
+
 def test_recurrent_model_beats_word_counts(spark):
     rows = [(i, ("one two three four " if i % 2 else "uno dos tres cuatro ") * 40) for i in range(300)] + [(300, None)]
     found = language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
