@@ -14,7 +14,8 @@ therefore kept unless links make up much of them, and headings stay with the tex
 introduce.
 
 Elements whose name or class says that they are no article text (navigation, forms,
-adverts, reader comments and the like) are left out beforehand.
+adverts, reader comments and the like) are left out beforehand. A class does not count on
+an element that holds most of the page's unlinked text, or its only article.
 """
 
 from __future__ import annotations
@@ -41,9 +42,12 @@ INLINE = {
     "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
 NO_TEXT = {"nav", "footer", "aside", "form", "menu", "button", "dialog", "head"}
-NO_TEXT_LABELS = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|sidebar|nav\w*|menu|breadcrumbs?|footer|comments?|disqus|respond"
-    r"|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|sharing|social|related|recommended|widget)(?:$|[\s_-])",
+# Class names, ids and roles, as a whole. Words for a place or a form may stand around them.
+NO_TEXT_LABEL = re.compile(
+    r"(?:(?:site|page|post|entry|main|top|bottom|left|right|user)[_-])?(?:promos?|promotions?|banner|sidebar|nav|navbar|navigation"
+    r"|menu|breadcrumbs?|footer|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|sharing|social|related|recommended|widget"
+    r"|(ads?|adverts?|advertisements?|advertising|sponsors?|sponsored|comments?|disqus|respond))"
+    r"(?:[_-](?:list|area|section|bar|box|links|buttons|posts|container|wrapper|thread|form|top|bottom|left|right|\d+))*",
     re.I,
 )
 # Start tags that end an open element of the named kinds.
@@ -58,10 +62,10 @@ PROSE = {"p", "section", "blockquote", "pre"}
 
 
 class Node:
-    __slots__ = ("name", "parent", "children", "out", "chars", "tags", "link_chars", "link_tags", "density", "sum", "largest")
+    __slots__ = ("name", "parent", "children", "out", "label", "chars", "tags", "link_chars", "link_tags", "density", "sum", "largest")
 
-    def __init__(self, name: str, parent: Node | None, out: bool):
-        self.name, self.parent, self.out = name, parent, out
+    def __init__(self, name: str, parent: Node | None, out: bool, label: str = ""):
+        self.name, self.parent, self.out, self.label = name, parent, out, label
         self.children: list[Node | str] = []
 
 
@@ -73,8 +77,40 @@ def _is_out(name: str, attributes: str, parent: Node) -> bool:
         while at and at.name not in ("article", "main"):
             at = at.parent
         return at is None
-    found = LABELS.findall(attributes) if attributes and name not in ("body", "article", "main") else []
-    return any(NO_TEXT_LABELS.search("".join(v)) for v in found)
+    return False
+
+
+def _label(name: str, attributes: str) -> str:
+    """What the attributes call the element: "others" for text of advertisers and readers,
+    "extra" for further things that are no article text, or nothing."""
+    found = ""
+    if attributes and name not in ("body", "article", "main"):
+        for values in LABELS.findall(attributes):
+            for value in "".join(values).split():
+                if named := NO_TEXT_LABEL.fullmatch(value):
+                    found = "others" if named[1] or found == "others" else "extra"
+    return found
+
+
+def _leave_out_labelled(nodes: list[Node]) -> None:
+    """Mark labelled elements as out, unless they hold most of the page's unlinked text or
+    its only article. Advertisers and readers may write more than the author, so their text
+    must be nine tenths of a page without any article to count as the page's own."""
+    plain, articles = dict.fromkeys(nodes, 0), dict.fromkeys(nodes, 0)
+    for node in reversed(nodes):
+        if node.out or node.name == "a":
+            continue
+        for child in node.children:
+            plain[node] += len(child.strip()) if isinstance(child, str) else plain[child]
+            articles[node] += 0 if isinstance(child, str) else articles[child] + (child.name in ("article", "main"))
+    whole = nodes[0]
+    for node in nodes[1:]:
+        if node.parent.out:
+            node.out = True
+        elif node.label and not node.out:
+            share = 0.5 if node.label == "extra" else 0.9 if articles[node] == articles[whole] else 1.0
+            only = articles[node] == articles[whole] == 1
+            node.out = not only and plain[node] <= share * plain[whole]
 
 
 def parse(html: str) -> tuple[Node, list[Node]]:
@@ -103,13 +139,15 @@ def parse(html: str) -> tuple[Node, list[Node]]:
                 open_node = open_node.parent
             if open_node.name in ended and open_node.parent:
                 at = open_node.parent
-        node = Node(name, at, _is_out(name, attributes, at))
+        node = Node(name, at, _is_out(name, attributes, at), _label(name, attributes))
         at.children.append(node)
         nodes.append(node)
         if name not in VOID and not attributes.endswith("/"):
             at = node
     if end < len(html):
         at.children.append(html[end:])
+    if any(n.label for n in nodes):
+        _leave_out_labelled(nodes)
     return body, nodes
 
 

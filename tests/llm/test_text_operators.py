@@ -188,6 +188,22 @@ def test_main_text_of_an_article_in_parts(part):
     assert found == ["Title", *(t.strip() for t in lines[:5]), "Second part", *(t.strip() for t in lines[5:]), last]
 
 
+@pytest.mark.parametrize(
+    "label", ["content has-sidebar", "no-sidebar", "post social-policy", "related-work", "notice", "navy", "widget", "comments"]
+)
+def test_class_names_do_not_remove_the_article(label):
+    text = "some words of an article " * 20
+    other = '<div class="sidebar">Aside</div><div class="site-footer">Below</div>'
+    assert html_text.main_text(f'<div class="{label}"><p>{text}</p><p>{text}</p>{other}</div>') == f"{text.strip()}\n{text.strip()}"
+
+
+def test_long_comments_are_left_out():
+    text, remark = "some words of an article " * 20, "a remark of a reader " * 60
+    remarks = f'<div id="comments" class="comments-area"><p>{remark}</p><p>{remark}</p></div>'
+    assert html_text.main_text(f"<div><p>{text}</p></div>{remarks}") == text.strip()
+    assert html_text.main_text(f'<div class="social"><article><p>{text}</p></article></div>{remarks}') == text.strip()
+
+
 def test_recurrent_model_beats_word_counts(spark):
     rows = [(i, ("one two three four " if i % 2 else "uno dos tres cuatro ") * 40) for i in range(300)] + [(300, None)]
     found = language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
