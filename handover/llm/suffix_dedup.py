@@ -14,8 +14,11 @@ with a smaller ID. The suffixes of the whole corpus are sorted in parts:
   these, all windows of documents other than the first are removed.
 
 Strings that are equal as a whole are settled before the sort, within each task's texts
-and once more in each part, so a passage that is in a third of all documents does not pile
-up in one task.
+and once more in each part. At both edges of a passage, strings share its anchor but reach
+into each document's own text, so they all differ. Where a sample shows that an anchor has
+more than `MOST_STRINGS` strings, its windows are dealt out one by one by a 128-bit hash of
+their bytes. Of those equal within a task's texts only the first document's go on, so
+a passage that is in a third of all documents does not pile up in one task.
 """
 
 from __future__ import annotations
@@ -37,6 +40,8 @@ MOST_WINDOWS = 64  # in one string, which bounds the rounds
 PART_BYTES = 12 << 20
 SORTED_AT_ONCE = 2_000
 SLICE = 4 << 20
+MOST_STRINGS = 10_000  # of one anchor that are sorted together
+SAMPLE_BYTES = 64 << 20  # of text in which anchors are counted
 # The columns of a table of strings besides their bytes.
 DOC, CHECK, START, SIZE, ANCHOR_HASH = range(5)
 
@@ -161,6 +166,29 @@ def shared_surroundings(
     return likely
 
 
+def window_hashes(words: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two independent 64-bit hashes of the `length` bytes from each position on."""
+    one, two = np.full(len(at), length, np.uint64), np.full(len(at), ~length & 0xFFFF, np.uint64)
+    for o in [*range(0, length - 8, 8), length - 8]:
+        word = words[at + o]
+        one = (one ^ word) * np.uint64(0xBF58476D1CE4E5B9)
+        one ^= one >> np.uint64(31)
+        two = (two + word) * np.uint64(0x9E3779B97F4A7C15)
+        two ^= two >> np.uint64(29)
+    return one, two
+
+
+def windows_of_earlier(one: np.ndarray, two: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Which windows equal one of a document with a smaller ID."""
+    order = np.lexsort((docs, two, one))
+    new = np.ones(len(order), bool)
+    new[1:] = (one[order[1:]] != one[order[:-1]]) | (two[order[1:]] != two[order[:-1]])
+    first = np.flatnonzero(new)
+    later = np.zeros(len(order), bool)
+    later[order] = docs[order] > np.repeat(docs[order[first]], np.diff(np.append(first, len(order))))
+    return later
+
+
 def suffix_places(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """String number and offset of all suffixes of the strings, in their sorted order.
 
@@ -227,43 +255,95 @@ def _spans(meta: np.ndarray, chosen: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a) for a in (doc, check, start, start + size)], ["doc_id", "check", "start", "stop"])
 
 
-def removed_spans(docs: DataFrame, length: int) -> DataFrame:
-    """Spans to remove (doc_id, check, start, stop) in bytes; they may overlap.
-
-    `docs` has doc_id, check (a checksum that tells rows of equal ID apart) and text."""
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(1, math.ceil(3 * total / PART_BYTES))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in slices(batches, SLICE):
-            raw = list(texts(piece.column(2)))
-            sizes = np.fromiter(map(len, raw), np.int64, len(raw))
-            data = np.frombuffer(b"".join([*raw, bytes(length + 16)]), np.uint8)
-            words = _words(data)
-            anchors, text, at, size = cut_strings(words, sizes, length)
-            if not len(anchors):
-                continue
+def _cut_slices(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Bytes, words, places and meta columns of the strings of each slice, and which of them
+    equal a string of an earlier document there."""
+    for piece in slices(batches, SLICE):
+        raw = list(texts(piece.column(2)))
+        sizes = np.fromiter(map(len, raw), np.int64, len(raw))
+        data = np.frombuffer(b"".join([*raw, bytes(length + 16)]), np.uint8)
+        words = _words(data)
+        anchors, text, at, size = cut_strings(words, sizes, length)
+        if len(anchors):
             ids, checks = (piece.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
             begins = np.cumsum(sizes) - sizes
             meta = np.array([ids[text], checks[text], at - begins[text], size, anchors], np.int64)
-            settled = equal_to_earlier(words, anchors, at, size, meta[DOC])
-            rows = [(-1 - piece.num_rows % parts, int(settled.sum()), _pack(meta[:, settled]), b"")]
-            left = np.flatnonzero(~settled)
-            part = (anchors[left] % np.uint64(parts)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            left, part = left[order], part[order]
-            first = np.flatnonzero(np.diff(part, prepend=-1))
-            for a, b in zip(first, np.append(first[1:], len(part))):
-                own = left[a:b]
-                rows.append((int(part[a]), b - a, _pack(meta[:, own]), _pack(data[_ragged(at[own], size[own])])))
+            yield data, words, at, meta, equal_to_earlier(words, anchors, at, size, meta[DOC])
+
+
+def common_anchors(docs: DataFrame, length: int, total: int, most_strings: int) -> np.ndarray:
+    """Anchors with more than `most_strings` strings to compare, as estimated from a sample.
+    They decide how strings are dealt out, not what is found."""
+    every = max(1, total // SAMPLE_BYTES)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, _, meta, settled in _cut_slices(batches, length):
+            found = np.unique(meta[ANCHOR_HASH][~settled], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(a.astype(np.int64)) for a in found], ["anchor", "strings"])
+
+    sample = docs.where(F.pmod(F.xxhash64("doc_id", "check"), F.lit(every)) == 0).select("doc_id", "check", "text")
+    counted = sample.mapInArrow(count, "anchor long, strings long").groupBy("anchor").agg(F.sum("strings").alias("strings"))
+    return np.array(sorted(r.anchor for r in counted.where(F.col("strings") * every > most_strings).collect()), np.int64)
+
+
+def deal_strings(docs: DataFrame, length: int, parts: int, common: np.ndarray) -> DataFrame:
+    """The strings to compare, packed by part. Parts from `parts` on hold windows of the
+    `common` anchors by their hashes, negative ones what is settled already."""
+
+    def by_part(part: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        order = np.argsort(part, kind="stable")
+        first = np.flatnonzero(np.diff(part[order], prepend=-1))
+        for a, b in zip(first, np.append(first[1:], len(part))):
+            yield int(part[order[a]]), order[a:b]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for data, words, at, meta, settled in _cut_slices(batches, length):
+            rows = [(-1 - meta.shape[1] % parts, int(settled.sum()), _pack(meta[:, settled]), b"")]
+            single = ~settled & np.isin(meta[ANCHOR_HASH], common)
+            left = np.flatnonzero(~settled & ~single)
+            for part, own in by_part(meta[ANCHOR_HASH][left] % parts):
+                own = left[own]
+                rows.append((part, len(own), _pack(meta[:, own]), _pack(data[_ragged(at[own], meta[SIZE][own])])))
+            if single.any():
+                strings = np.flatnonzero(single)
+                windows = meta[SIZE][strings] - length + 1
+                string = np.repeat(strings, windows)
+                place = _ragged(at[strings], windows)
+                one, two = window_hashes(words, place, length)
+                doc, check, start = meta[DOC][string], meta[CHECK][string], meta[START][string] + place - at[string]
+                later = windows_of_earlier(one, two, doc)
+                new = later.copy()
+                new[1:] &= ~later[:-1] | (string[1:] != string[:-1])
+                first, run = np.flatnonzero(new), np.bincount(np.cumsum(new)[later] - 1)
+                spans = np.array([doc[first], check[first], start[first], run + length - 1, run], np.int64)
+                rows.append((rows[0][0], len(first), _pack(spans), b""))
+                left = np.flatnonzero(~later)
+                table = np.array([doc, check, start, one.view(np.int64), two.view(np.int64)])
+                for part, own in by_part((one[left] % np.uint64(parts)).astype(np.int64)):
+                    rows.append((parts + part, len(own), _pack(table[:, left[own]]), b""))
             columns = [pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary(), pa.binary()))]
             yield pa.RecordBatch.from_arrays(columns, ["part", "strings", "meta", "body"])
 
+    return docs.select("doc_id", "check", "text").mapInArrow(cut, STRINGS)
+
+
+def removed_spans(docs: DataFrame, length: int, most_strings: int = MOST_STRINGS) -> DataFrame:
+    """Spans to remove (doc_id, check, start, stop) in bytes; they may overlap.
+
+    `docs` has doc_id, check (a checksum that tells rows of equal ID apart) and text."""
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(1, math.ceil(3 * total / PART_BYTES))
+    common = common_anchors(docs, length, total, most_strings)
+
     def compare(key: tuple, table: pa.Table) -> pa.Table:
         unpack = zstandard.ZstdDecompressor().decompress
         meta = np.hstack([np.frombuffer(unpack(m), np.int64).reshape(5, -1) for m in table["meta"].to_pylist()])
         if key[0].as_py() < 0:
             return pa.Table.from_batches([_spans(meta, np.arange(meta.shape[1]))])
+        if key[0].as_py() >= parts:
+            later = np.flatnonzero(windows_of_earlier(meta[3], meta[4], meta[DOC]))
+            meta = np.array([*meta[:3, later], np.full(len(later), length)])
+            return pa.Table.from_batches([_spans(meta, np.arange(len(later)))])
         data = np.frombuffer(b"".join([*map(unpack, table["body"].to_pylist()), bytes(length + 16)]), np.uint8)
         words, size, doc, anchors = _words(data), meta[SIZE], meta[DOC], meta[ANCHOR_HASH].astype(np.uint64)
         at = np.cumsum(size) - size
@@ -292,7 +372,7 @@ def removed_spans(docs: DataFrame, length: int) -> DataFrame:
             begin = end
         return pa.Table.from_batches(found)
 
-    return docs.select("doc_id", "check", "text").mapInArrow(cut, STRINGS).groupBy("part").applyInArrow(compare, SPANS)
+    return deal_strings(docs, length, parts, common).groupBy("part").applyInArrow(compare, SPANS)
 
 
 def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:

@@ -85,6 +85,23 @@ def test_repeated_passages(docs):
     assert {r.doc_id: bytes(r.kept) for r in suffix_dedup.remove_repeats(docs).collect()} == want
 
 
+def test_passage_in_every_document_is_dealt_out(spark):
+    """Its edges reach into each document's own text, so the strings there all differ."""
+    own = [hashlib.sha512(str(i).encode()).hexdigest() for i in range(3000)]
+    rows = [(i, 0, f"{t} {LONG} {t[::-1]}") for i, t in enumerate(own)]
+    table = spark.createDataFrame(rows, "doc_id long, check long, text string").cache()
+    common = suffix_dedup.common_anchors(table, 50, 0, 500)
+    dealt = suffix_dedup.deal_strings(table, 50, 5000, common).where("part >= 0").groupBy("part").agg(F.sum("strings").alias("n"))
+    assert len(common) and dealt.agg(F.max("n")).first()[0] <= 500
+    found = []
+    for most in (500, 10**9):
+        covered: dict[int, set[int]] = {}
+        for r in suffix_dedup.removed_spans(table, 50, most).collect():
+            covered.setdefault(r.doc_id, set()).update(range(r.start, r.stop))
+        found.append(covered)
+    assert found[0] == found[1] and len(found[0]) == 2999
+
+
 def test_token_ids_equal_the_reference_tokenizer(docs):
     from tokenizers import Tokenizer
 
