@@ -77,7 +77,8 @@ def _fields(head: bytes) -> dict[str, str]:
 
 
 def read_records(data: bytes, at: int = 0, end: int | None = None) -> Iterator[dict]:
-    """The records of one decompressed frame, or those from `at` to `end` of it."""
+    """The records of one decompressed frame, or those from `at` to `end` of it. Fails if a
+    payload does not have the length and the digest that its headers state."""
     end = len(data) if end is None else end
     while at < end:
         body = data.index(b"\r\n\r\n", at) + 4
@@ -86,14 +87,19 @@ def read_records(data: bytes, at: int = 0, end: int | None = None) -> Iterator[d
         start = data.index(b"\r\n\r\n", body) + 4
         revisit = head["WARC-Type"] == "revisit"
         url = head.get("WARC-Target-URI")
+        digest = head["WARC-Payload-Digest"].removeprefix("sha1:")
+        size = int(_fields(data[body:start])["Content-Length"])
+        payload = None if revisit else data[start:stop]
+        if payload is not None and (len(payload) != size or payload_digest(payload) != digest):
+            raise ValueError(f"the payload of {head['WARC-Record-ID']} differs from its headers")
         yield {
             "page_id": page_of(head["WARC-Record-ID"]),
             "url": url and url.replace("%0A", "\n").replace("%0D", "\r").replace("%25", "%"),
             "record_type": head["WARC-Type"],
             "refers_to": page_of(head["WARC-Refers-To"]) if revisit else None,
-            "payload_digest": head["WARC-Payload-Digest"].removeprefix("sha1:"),
-            "payload_bytes": int(_fields(data[body:start])["Content-Length"]),
-            "payload": None if revisit else data[start:stop],
+            "payload_digest": digest,
+            "payload_bytes": size,
+            "payload": payload,
         }
         at = stop + 4
 

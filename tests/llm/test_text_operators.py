@@ -185,6 +185,16 @@ def test_archives_give_back_what_was_written(spark):
     assert [bytes(r.payload).decode() for r in warc.fetch_records(index.where("page_id = 5")).collect()] == [pages[4][2]]
 
 
+def test_damaged_payloads_are_noticed():
+    payload = b"<p>some text</p>"
+    record = warc.warc_record(1, "http://a.example/", payload, warc.payload_digest(payload), None)
+    assert [r["payload"] for r in warc.read_records(record)] == [payload]
+    # Damage made up for the test: other bytes of the same length, and a cut frame.
+    for damaged in (record.replace(b"some", b"same"), record[:-8]):
+        with pytest.raises(ValueError, match="differs from its headers"):
+            list(warc.read_records(damaged))
+
+
 def test_main_text():
     page = """<html><body><nav><a href=x>Home</a></nav><div class="ad">Buy it</div><article><h1>Title &amp; more</h1>
       <p><b>First   line<br>goes on.<p>Second <a href=y>linked</a> part.</p></article>
