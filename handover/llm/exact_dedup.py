@@ -50,7 +50,7 @@ def _merge(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return once, twice
 
 
-def repeat_filter(hashes: DataFrame, max_bits: int = 1 << 28) -> bytes:
+def repeat_filter(hashes: DataFrame, max_bits: int = 1 << 28, merged_at_once: int = MERGED_AT_ONCE) -> bytes:
     """Bits of `hashes.hash` values that may occur more than once. A value that does
     occur twice has all its bits set."""
     rows = hashes.count()
@@ -69,7 +69,7 @@ def repeat_filter(hashes: DataFrame, max_bits: int = 1 << 28) -> bytes:
             for target, chosen in ((again, at[known]), (seen, at)):
                 flat = chosen.ravel()
                 np.bitwise_or.at(target, flat >> np.uint64(3), np.left_shift(1, flat & np.uint64(7)).astype(np.uint8))
-        task = TaskContext.get().partitionId() // MERGED_AT_ONCE
+        task = TaskContext.get().partitionId() // merged_at_once
         used = np.flatnonzero(seen.reshape(-1, BLOCK // 8).any(axis=1))
         step = BLOCK // 8
         for block in used.tolist():
@@ -80,20 +80,19 @@ def repeat_filter(hashes: DataFrame, max_bits: int = 1 << 28) -> bytes:
 
     def merge(key: tuple, rows: pa.Table) -> pa.Table:
         once, twice = _merge(rows)
-        part = key[1].as_py() // MERGED_AT_ONCE
+        part = key[1].as_py() // merged_at_once
         return pa.table({"block": [key[0].as_py()], "part": [part], "once": [once.tobytes()], "twice": [twice.tobytes()]})
 
     schema = "block long, part long, once binary, twice binary"
     merged = hashes.mapInArrow(fill, schema)
-    for _ in range(2):  # groups stay small for up to MERGED_AT_ONCE ** 2 tasks
+    for _ in range(2):  # leaves one row of a block for every merged_at_once ** 2 tasks
         merged = merged.groupBy("block", "part").applyInArrow(merge, schema)
-    result = bytearray(bits // 8)
-    for row in merged.select("block", "twice").toLocalIterator():
-        step = BLOCK // 8
-        result[row.block * step : (row.block + 1) * step] = bytes(
-            np.frombuffer(row.twice, np.uint8) | np.frombuffer(result[row.block * step : (row.block + 1) * step], np.uint8)
-        )
-    return bytes(result)
+    seen, again = np.zeros((2, bits // BLOCK, BLOCK // 8), np.uint8)
+    for row in merged.select("block", "once", "twice").toLocalIterator():
+        once = np.frombuffer(row.once, np.uint8)
+        again[row.block] |= np.frombuffer(row.twice, np.uint8) | (seen[row.block] & once)
+        seen[row.block] |= once
+    return again.tobytes()
 
 
 def _may_repeat(hashes: list[bytes], twice: np.ndarray) -> np.ndarray:

@@ -7,6 +7,7 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,6 +63,14 @@ def test_a_full_filter_loses_no_duplicate(docs):
     assert small.exceptAll(exact_dedup.duplicate_groups(docs)).count() == 0
 
 
+def test_copies_in_filters_merged_last_are_found(spark):
+    """Eight tasks, merged by two twice, leave two filters to combine; each has one copy."""
+    rows = spark.range(0, 8, 1, 8).select(F.unhex(F.sha2((F.col("id") % 7).cast("string"), 256)).alias("hash"))
+    bits = np.frombuffer(exact_dedup.repeat_filter(rows, merged_at_once=2), np.uint8)
+    hashes = [hashlib.sha256(str(i).encode()).digest() for i in range(7)]
+    assert exact_dedup._may_repeat(hashes, bits).tolist() == [True] + [False] * 6
+
+
 def test_near_duplicates_link_through_others(docs):
     found = {r.doc_id: r for r in simhash.near_duplicates(docs).collect()}
     prints = {i: int.from_bytes(simhash.fingerprint(low(t)), "big") for i, t in enumerate(TEXTS)}
