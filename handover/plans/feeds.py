@@ -167,18 +167,38 @@ def _desc_nulls_last(c: Column, micros: bool = False) -> list[Column]:
 TELCO_LATEST_COLUMNS = ["market", "period", "ifa", "gender", "age_cat", "cellular_carriers", "connection_type", "active_days", "updated_at"]
 
 
-def telco_profiles_latest(spark: SparkSession, root: str) -> DataFrame:
-    """One telco profile per market, period and ID: the most recently updated row
-    (null updated_at loses), ties broken by the smallest gender, age band,
-    connection type and active days, nulls last."""
-    telco = read_table(spark, root, TELCO)
-    order = F.struct(
+def latest_profile_first() -> Column:
+    """Order of telco rows: most recently updated first (null updated_at loses), then the
+    smallest gender, age band, connection type and active days, nulls last."""
+    return F.struct(
         *_desc_nulls_last(F.col("updated_at"), micros=True),
         *_asc_nulls_last(F.col("gender")),
         *_asc_nulls_last(F.col("age_cat")),
         *_asc_nulls_last(F.col("connection_type")),
         *_asc_nulls_last(F.col("active_days")),
     )
+
+
+def highest_affluence_first() -> Column:
+    """Order of affluence rows: greatest score first, then the smallest class, nulls last."""
+    return F.struct(*_desc_nulls_last(F.col("affluence_score")), *_asc_nulls_last(F.col("final_affluence")))
+
+
+def primary_home_first(*ties: Column) -> Column:
+    """Order of home rows: most days, most hours, smallest geohash, then the smallest
+    `ties`, nulls last in each."""
+    return F.struct(
+        *_desc_nulls_last(F.col("home_total_days")),
+        *_desc_nulls_last(F.col("home_total_hour")),
+        *_asc_nulls_last(F.col("home_geohash")),
+        *[c for tie in ties for c in _asc_nulls_last(tie)],
+    )
+
+
+def telco_profiles_latest(spark: SparkSession, root: str) -> DataFrame:
+    """One telco profile per market, period and ID: the first by latest_profile_first."""
+    telco = read_table(spark, root, TELCO)
+    order = latest_profile_first()
     rest = [c for c in TELCO_LATEST_COLUMNS if c not in ("market", "period", "ifa")]
     chosen = telco.groupBy("market", "period", "ifa").agg(F.min_by(F.struct(*rest), order).alias("r"))
     return chosen.select("market", "period", "ifa", "r.*")
@@ -190,14 +210,9 @@ def write_telco_profiles_latest(spark: SparkSession, root: str, path: str, overw
 
 
 def home_location_primary(spark: SparkSession, root: str) -> DataFrame:
-    """One home per market and ID: most days, then most hours, then the smallest
-    geohash, nulls last in each."""
+    """One home per market and ID: the first by primary_home_first."""
     home = read_table(spark, root, HOME)
-    order = F.struct(
-        *_desc_nulls_last(F.col("home_total_days")),
-        *_desc_nulls_last(F.col("home_total_hour")),
-        *_asc_nulls_last(F.col("home_geohash")),
-    )
+    order = primary_home_first()
     value = F.struct(
         "home_geohash", "home_total_days", "home_total_hour",
         *[area_column(MARKETS, i).alias(AREA_COLUMNS[i]) for i in range(3)],
