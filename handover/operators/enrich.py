@@ -87,6 +87,27 @@ def saturating_product(*factors: Column) -> Column:
     return F.when(size < LARGEST_COUNT * (1 - 1e-15), exact).otherwise(F.lit(LARGEST_COUNT))
 
 
+def with_feed_counts(
+    counts: DataFrame, telco: DataFrame, affluence: DataFrame | None, lifestage: DataFrame, home: DataFrame
+) -> DataFrame:
+    """Add each old ID's rows in every feed to `counts` (market, old_ifa, ...): T, A, L, H,
+    and C, the carrier elements over its telco rows; null where a feed has none."""
+    keys = ["market", "old_ifa"]
+
+    def per_ifa(df: DataFrame, name: str, extra: dict[str, Column] | None = None) -> DataFrame:
+        aggs = [F.count(F.lit(1)).alias(name)] + [v.alias(k) for k, v in (extra or {}).items()]
+        return df.groupBy("market", F.col("ifa").alias("old_ifa")).agg(*aggs)
+
+    counts = counts.join(
+        per_ifa(telco, "T", {"C": F.sum(null_safe_size("cellular_carriers"))}), keys, "left"
+    )
+    if affluence is not None:
+        counts = counts.join(per_ifa(affluence, "A"), keys, "left")
+    else:
+        counts = counts.withColumn("A", F.lit(None).cast("bigint"))
+    return counts.join(per_ifa(lifestage, "L"), keys, "left").join(per_ifa(home, "H"), keys, "left")
+
+
 def compat_key_counts(
     switches: DataFrame,
     telco: DataFrame,
@@ -119,18 +140,7 @@ def compat_key_counts(
     p = F.when(F.col("old_ifa").isNull(), F.col("sum_b")).otherwise(saturating_product(F.col("switch_rows"), F.col("sum_b")))
     counts = per_old.select(*keys, "switch_rows", "sum_b", p.alias("P"))
 
-    def per_ifa(df: DataFrame, name: str, extra: dict[str, Column] | None = None) -> DataFrame:
-        aggs = [F.count(F.lit(1)).alias(name)] + [v.alias(k) for k, v in (extra or {}).items()]
-        return df.groupBy("market", F.col("ifa").alias("old_ifa")).agg(*aggs)
-
-    counts = counts.join(
-        per_ifa(telco, "T", {"C": F.sum(null_safe_size("cellular_carriers"))}), keys, "left"
-    )
-    if affluence is not None:
-        counts = counts.join(per_ifa(affluence, "A"), keys, "left")
-    else:
-        counts = counts.withColumn("A", F.lit(None).cast("bigint"))
-    counts = counts.join(per_ifa(lifestage, "L"), keys, "left").join(per_ifa(home, "H"), keys, "left")
+    counts = with_feed_counts(counts, telco, affluence, lifestage, home)
 
     def at_least_one(c: str) -> Column:
         return F.greatest(F.coalesce(F.col(c), F.lit(0)), F.lit(1)).cast("bigint")

@@ -12,6 +12,7 @@ LIFESTAGE = "lifestage_members"
 HOME = "home_locations"
 HOUSEHOLDS = "households"
 GEOHASH_AREAS = "geohash_areas"
+SWITCH_HISTORY = "switch_history"
 
 _DEVICE = (
     "struct<device_vendor:string,device_name:string,device_manufacturer:string,device_model:string,"
@@ -53,6 +54,11 @@ EXPECTED_LAYOUTS: dict[str, dict[str, str]] = {
     },
 }
 
+# The monthly feeds and the log of changes over a longer time.
+_LAYOUTS = EXPECTED_LAYOUTS | {
+    SWITCH_HISTORY: {"market": "string", "switched_on": "date", "old_ifa": "string", "new_ifa": "string"}
+}
+
 
 def flatten_layout(fields: dict[str, T.DataType]) -> dict[str, str]:
     """column -> type, with a struct's fields added as column.field."""
@@ -72,7 +78,7 @@ class SchemaMismatch(ValueError):
 def compare_layout(df: DataFrame, table: str) -> list[tuple]:
     """(table, column, expected type, found type, status) for every column and struct
     field of a feed; status is ok, missing, wrong_type or unexpected."""
-    expected = flatten_layout({k: T.DataType.fromDDL(v) for k, v in EXPECTED_LAYOUTS[table].items()})
+    expected = flatten_layout({k: T.DataType.fromDDL(v) for k, v in _LAYOUTS[table].items()})
     found = flatten_layout({f.name: f.dataType for f in df.schema.fields})
     rows = []
     for col, etype in expected.items():

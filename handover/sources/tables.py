@@ -21,6 +21,7 @@ from handover.sources.layouts import (
     HOME,
     HOUSEHOLDS,
     LIFESTAGE,
+    SWITCH_HISTORY,
     SWITCHES,
     TELCO,
     require_layout,

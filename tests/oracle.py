@@ -23,6 +23,7 @@ TABLES = (
     "home_locations",
     "households",
     "geohash_areas",
+    "switch_history",
 )
 
 
