@@ -10,12 +10,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from handover.llm import bpe, exact_dedup, html_text, language_model, mixing, quality_rules, sharding, simhash, suffix_dedup, warc
+from handover.llm import bpe, exact_dedup, html_text, language_model, mixing, quality_rules, sharding, simhash, suffix_dedup, url_rules, warc
 from handover.sources.storage import cut_lineage, fresh_dir
 from handover.sources.tables import read_table
 
 DOCUMENTS, PAGES, LABELS = "documents", "pages", "labels"
 SEED = 20
+SITE_RULES = (
+    url_rules.SiteRule("block", "net"),
+    url_rules.SiteRule("allow", "example.net", "/en/"),
+    url_rules.SiteRule("block", "example.com", "/de/"),
+    url_rules.SiteRule("allow", "org", "/fr/"),
+)
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -39,6 +45,22 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     return html_text.extract_text(read_table(spark, root, PAGES)).withColumn("n_chars", F.length("text").cast("long"))
 
 
+def labelled_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """(url, unwanted) of pages whose URL ends in the number of a labelled document, which is
+    unwanted if it is poor or toxic."""
+    number = F.regexp_extract(url_rules.url_parts(F.col("url"))[1], r"/(\d{1,18})[^/]*/?$", 1)
+    shown = pages.select("url", number.try_cast("long").alias("doc_id"))
+    judged = labels.select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("unwanted"))
+    return shown.join(judged, "doc_id").select("url", "unwanted")
+
+
+def judge_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's URL is allowed, by listed sites and by rules learned from labels."""
+    pages = read_table(spark, root, PAGES)
+    learned = url_rules.learn_url_rules(labelled_urls(pages, read_table(spark, root, LABELS)))
+    return url_rules.judge_urls(pages, SITE_RULES, learned)
+
+
 def shard_documents(spark: SparkSession, root: str, n_shards: int = 24) -> DataFrame:
     """Every document with its shard, shards holding nearly equal bytes."""
     docs = read_table(spark, root, DOCUMENTS)
