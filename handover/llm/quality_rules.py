@@ -6,8 +6,9 @@ from good documents best, is pruned on documents held back from growing, and tak
 documents it covers out of the running. The result is a short, readable list of
 conjunctions that becomes one conditional expression.
 
-Learning needs only histograms: for each condition one aggregation counts good and poor
-labels per feature and bin, a table whose size does not depend on the corpus.
+Learning needs only quantiles and histograms: for each condition one aggregation finds
+where the rows still covered may be cut, and one counts good and poor labels per feature and
+bin, a table whose size does not depend on the corpus.
 """
 
 from __future__ import annotations
@@ -119,10 +120,23 @@ def verdict(rules: Sequence[Rule]) -> Column:
     return F.lit(True) if chosen is None else chosen.otherwise(F.lit(True))
 
 
-def _thresholds(labelled: DataFrame) -> dict[str, list[float]]:
+def _thresholds(rows: DataFrame) -> dict[str, list[float]]:
+    """Where conditions may cut these rows: quantiles of all of them, quantiles of the poor
+    ones, and just outside the range of the good ones."""
     at = [i / BINS for i in range(1, BINS)]
-    found = labelled.agg(*[F.percentile_approx(c, at).alias(str(i)) for i, c in enumerate(features().values())]).first()
-    return {name: sorted(set(found[i] or [])) for i, name in enumerate(features())}
+    wanted = []
+    for i, c in enumerate(features().values()):
+        poor, good = F.when(F.col("poor"), c), F.when(~F.col("poor"), c)
+        cuts = {"a": F.percentile_approx(c, at), "p": F.percentile_approx(poor, at), "l": F.min(good), "h": F.max(good)}
+        wanted += [cut.alias(f"{kind}{i}") for kind, cut in cuts.items()]
+    found = rows.agg(*wanted).first()
+    thresholds = {}
+    for i, name in enumerate(features()):
+        cuts = {*(found[f"a{i}"] or []), *(found[f"p{i}"] or [])}
+        if found[f"h{i}"] is not None:
+            cuts |= {found[f"h{i}"], math.nextafter(found[f"l{i}"], -math.inf)}
+        thresholds[name] = sorted(cuts)
+    return thresholds
 
 
 def _bin(value: Column, cuts: list[float]) -> Column:
@@ -130,8 +144,9 @@ def _bin(value: Column, cuts: list[float]) -> Column:
     return F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: value > cut)).alias("bin")
 
 
-def _best_condition(rows: DataFrame, thresholds: dict[str, list[float]]) -> Condition | None:
+def _best_condition(rows: DataFrame) -> Condition | None:
     """The condition with the highest information gain for poor documents (label 0)."""
+    thresholds = _thresholds(rows)
     bins = [F.struct(F.lit(name).alias("name"), _bin(features()[name], cuts)) for name, cuts in thresholds.items() if cuts]
     if not bins:
         return None
@@ -172,30 +187,35 @@ def _pruned(rule: Rule, held_back: DataFrame) -> tuple[Rule, int, int]:
 
 
 def learn_rules(
-    labelled: DataFrame, precision: float = 0.95, most_rules: int = 12, most_conditions: int = 4
+    labelled: DataFrame, precision: float = 0.95, most_conditions: int = 4, patience: int = 4
 ) -> list[Rule]:
     """Rules that reject poor documents, in order.
 
     `labelled` has the text statistics, doc_id and `quality` (0 poor, 1 good; others and
     null are ignored). A third of it, by a hash of doc_id, is held back for pruning. A rule
-    is kept if at least `precision` of what it covers there is poor; the first one that is
-    not ends the list. Without labels of both kinds there are no rules."""
+    is kept if at least `precision` of what it covers there is poor. The rows of one that is
+    not are set aside, so that the next rules grow elsewhere; `patience` such rules in a row
+    end the list. Without labels of both kinds there are no rules."""
     rest = labelled.where("quality in (0, 1)").withColumn("poor", F.col("quality") == 0)
     held = F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0
-    thresholds = _thresholds(rest)
+    growing, held_back = rest.where(~held), rest.where(held)
     rules: list[Rule] = []
-    while len(rules) < most_rules:
+    failed = 0
+    while failed < patience:
         rule: Rule = ()
         while len(rule) < most_conditions:
-            found = _best_condition(rest.where(~held & matches(rule)), thresholds)
+            found = _best_condition(growing.where(matches(rule)))
             if found is None:
                 break
             rule = (*rule, found)
         if not rule:
             break
-        rule, poor, covered = _pruned(rule, rest.where(held))
-        if not covered or poor < precision * covered:
-            break
-        rules.append(rule)
-        rest = rest.where(~matches(rule))
+        rule, poor, covered = _pruned(rule, held_back)
+        growing = growing.where(~matches(rule))
+        if covered and poor >= precision * covered:
+            rules.append(rule)
+            held_back = held_back.where(~matches(rule))
+            failed = 0
+        else:
+            failed += 1
     return rules

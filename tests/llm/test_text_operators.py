@@ -259,3 +259,23 @@ def test_empty_tables(spark, docs):
         assert found.count() == 0
     keyed = mixing.keyed_sizes(none, 1)
     assert mixing.mix(none, mixing.source_cuts(keyed, mixing.source_budgets(keyed)), 1).count() == 0
+
+
+def test_rules_find_a_rare_kind_of_poor_text(spark):
+    """One text in a hundred is poor, and louder than every good one; good ones are loud too."""
+    rows = [(i, 100, 500, 0, 0, 0, 60 + i % 40 if i % 100 == 7 else i % 50, int(i % 100 != 7)) for i in range(6000)]
+    df = spark.createDataFrame(
+        rows, "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_loud long, quality int"
+    )
+    kept = df.where(quality_rules.verdict(quality_rules.learn_rules(df)))
+    assert kept.count() == 5940 and kept.where("quality = 0").count() == 0
+
+
+def test_an_imprecise_rule_does_not_end_learning(spark):
+    """Half of the texts with symbols are poor, which no rule can settle; all short words are."""
+    rows = [(i, 100, 100 if i % 50 == 3 else 500, 40 if i % 4 == 0 else 0, 0, 0, 0, int(not (i % 50 == 3 or i % 8 == 0))) for i in range(4000)]
+    df = spark.createDataFrame(
+        rows, "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_loud long, quality int"
+    )
+    kept = quality_rules.verdict(quality_rules.learn_rules(df))
+    assert df.where(~kept).select("doc_id").distinct().count() == 80 == df.where(~kept & (F.col("word_chars") == 100)).count()
