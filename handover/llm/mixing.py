@@ -7,8 +7,10 @@ the budget is used: whole passes over the source first, then the part of one mor
 The order is a hash, cut into equal ranges. Token counts are summed per source and range,
 and a running sum over the ranges finds the range in which a source's budget ends. Only
 that range is sorted and summed document by document to find the exact cut. Every other
-document needs nothing but its source's row of the small table of cuts, so a source that
-holds a large share of all documents is no bottleneck.
+document needs nothing but its source's row of the table of cuts. Write that table before
+joining documents to it: Spark then knows its size, and sends it to all tasks while it is
+small, so that documents are not gathered by source. With more sources than that the join
+shuffles, and adaptive execution splits a source that holds a large share of the documents.
 """
 
 from __future__ import annotations

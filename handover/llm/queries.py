@@ -115,7 +115,8 @@ def encode_documents(spark: SparkSession, root: str) -> DataFrame:
 def mix_documents(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document the mix takes, with its source's budget."""
     keyed = cut_lineage(mixing.keyed_sizes(read_table(spark, root, DOCUMENTS), SEED), spark, "mixing-sizes")
-    cuts = mixing.source_cuts(keyed, mixing.source_budgets(keyed)).withColumnRenamed("source", "cut_source")
+    cuts = cut_lineage(mixing.source_cuts(keyed, mixing.source_budgets(keyed)), spark, "source-cuts")
+    cuts = cuts.withColumnRenamed("source", "cut_source")
     joined = keyed.join(cuts, F.col("source").eqNullSafe(F.col("cut_source")))
     taken = (F.col("size") * mixing.copies(F.col("key"))).alias("taken")
     return joined.select("doc_id", "size", "source_size", "target", taken, "source")
