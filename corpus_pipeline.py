@@ -42,7 +42,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents of the mix, repeated as often as it takes them."""
     keyed = cut_lineage(mixing.keyed_sizes(docs, SEED), spark, "mixing-sizes")
-    return mixing.mix(docs, mixing.source_cuts(keyed, mixing.source_budgets(keyed)), SEED)
+    cuts = cut_lineage(mixing.source_cuts(keyed, mixing.source_budgets(keyed)), spark, "source-cuts")
+    return mixing.mix(docs, cuts, SEED)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
