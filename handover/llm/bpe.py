@@ -36,25 +36,30 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 SPACE = regex.compile(r" (?=\S)")
 TWO_SPACES = regex.compile(r" (?:\s|$)")
 NEVER = 1 << 60
-KEPT_WORDS = 150_000
+# What a cache may hold of the words last met, and as much again of those before them.
+KEPT_BYTES = 56 << 20
+# Memory of a cached word besides its characters and ids: two objects and a place in a table.
+OVERHEAD = 150
 
 
 class Remembered(dict):
     """Words met so far, each with its ids as unsigned 32-bit integers. When full,
     it forgets the words not used since it was last full, which bounds its memory."""
 
-    def __init__(self, encode: Callable[[str], bytes]):
+    def __init__(self, encode: Callable[[str], bytes], room: int | None = None):
         self.encode = encode
+        self.room = self.free = room or KEPT_BYTES
         self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
         ids = self.older.get(word)
         if ids is None:
             ids = self.encode(word)
-        if len(self) >= KEPT_WORDS:
-            self.older = dict(self)
-            self.clear()
         if len(word) <= 40 and "\n" not in word:
+            self.free -= len(word) + len(ids) + OVERHEAD
+            if self.free < 0:
+                self.older, self.free = dict(self), self.room
+                self.clear()
             self[word] = ids
         return ids
 
@@ -87,11 +92,14 @@ class PrefixEncoder:
         names = sorted(special, key=len, reverse=True)
         self.cut = regex.compile("(" + "|".join(map(regex.escape, names)) + ")") if names else None
         self.bytes |= {i: t.encode() for t, i in special.items()}
+        self.by_id = np.full(max(self.bytes, default=-1) + 1, b"", object)
+        for i, b in self.bytes.items():
+            self.by_id[i] = b
         self.compatible: dict[int, bool] = {}  # by left token << 20 | right token
         self.right_edge: dict[int, list[tuple[int, int]]] = {}
         self.left_edge: dict[int, list[tuple[int, int]]] = {}
-        self.words = Remembered(self.encode_word)
-        self.after_space = Remembered(lambda rest: self._words(" " + rest))
+        self.words = Remembered(self.encode_word, KEPT_BYTES // 8)
+        self.after_space = Remembered(self._after_space)
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """The tokens that stood at one end of `token` while it was built, each with the
@@ -124,18 +132,19 @@ class PrefixEncoder:
         raw = word.encode().decode("latin-1")
         last, sizes = [-1] * len(raw), [0] * len(raw)
         compatible = self.compatible
+        done = -1
         for end, (size, token) in self.automaton.iter(raw):
-            if last[end] >= 0:
+            if end == done:
                 continue
-            start = end - size
-            if start >= 0:
-                pair = last[start] << 20 | token
+            if end >= size:
+                before = last[end - size]
+                pair = before << 20 | token
                 fits = compatible.get(pair)
                 if fits is None:
-                    fits = compatible[pair] = self._survives(last[start], token)
+                    fits = compatible[pair] = self._survives(before, token)
                 if not fits:
                     continue
-            last[end], sizes[end] = token, size
+            last[end], sizes[end], done = token, size, end
         ids, at = [], len(raw) - 1
         while at >= 0:
             ids.append(last[at])
@@ -143,6 +152,15 @@ class PrefixEncoder:
         ids.reverse()
         return array("I", ids).tobytes()
 
+    def _after_space(self, rest: str) -> bytes:
+        """The ids of a space and the visible characters after it."""
+        if rest.isalpha():
+            return self.encode_word(" " + rest)
+        first, *others = WORDS.findall(" " + rest)
+        if not others:
+            return self.encode_word(first)
+        return self.after_space[first[1:]] + b"".join(map(self.words.__getitem__, others))
+
     def _words(self, text: str) -> bytes:
         return b"".join(map(self.words.__getitem__, WORDS.findall(text)))
 
@@ -161,7 +179,7 @@ class PrefixEncoder:
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text of the ids; bytes that are no UTF-8 become U+FFFD."""
-        return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
+        return b"".join(self.by_id[np.asarray(ids, np.int64)].tolist()).decode("utf-8", "replace")
 
 
 @cache
@@ -214,7 +232,7 @@ def encoding_digests(docs: DataFrame, tokenizer: str, text: str = "text") -> Dat
             ids = bpe.encode(value or "")
             counts.append(len(ids))
             of_ids.append(hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest())
-            of_text.append(hashlib.sha256(bpe.decode(ids.tolist()).encode()).hexdigest())
+            of_text.append(hashlib.sha256(bpe.decode(ids).encode()).hexdigest())
         return pa.RecordBatch.from_arrays(
             [piece.column(0), pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_text, pa.string())],
             ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
