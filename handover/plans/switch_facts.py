@@ -27,6 +27,7 @@ from handover.operators.flatten import NEW_COLUMNS, OLD_COLUMNS, YEAR_COLUMNS, f
 from handover.operators.skew import SALT, hot_keys, key_counts, replicate, spread
 from handover.plans.feeds import highest_affluence_first, latest_profile_first, primary_home_first
 from handover.sources.sinks import write_parquet
+from handover.sources.storage import cut_lineage
 from handover.sources.tables import AFFLUENCE, HOME, LIFESTAGE, SWITCHES, TELCO, read_feed
 
 OWNER = ["market", "old_ifa"]
@@ -193,6 +194,7 @@ def count_levels(
         raise ValueError("at most six filters")
     names = _levels(filters)
     counted = rows.groupBy(within, who, *filters).agg(F.count(F.lit(1)).alias("n"))
+    counted = cut_lineage(counted, rows.sparkSession, "counted-combinations")  # read twice
     # Rows of nobody need no comparison; each combination of them is a group of its own.
     apart = F.when(F.col(who).isNull(), F.xxhash64(*filters))
     gathered = counted.groupBy(within, who, apart.alias("apart")).agg(F.collect_list(F.struct(*filters, "n")).alias("seen"))

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from handover.config import ZERO_ID
-from handover.plans import drift, home_release, influence, overcount, retention, switch_facts, vendor_model, wide_table
+from handover.plans import current_devices, drift, home_release, influence, overcount, retention, switch_facts, vendor_model, wide_table
 
 from builder import affluence, device, home, household, lifestage, switch, telco, write_feeds
 
@@ -121,6 +121,34 @@ def test_a_log_without_usable_rows_has_no_cohorts(spark):
     assert retention.cohort_retention(history(spark, [("2021-01-01", "a", "a")])).count() == 0
 
 
+# --- devices held now -------------------------------------------------------
+
+
+def test_attributes_come_from_the_nearest_device_of_the_line(spark, tmp_root):
+    """c replaced b, which had replaced a; b was adopted once more later, which is no part of
+    c's line. Five changes back and forth end with p in use."""
+    log = history(spark, [
+        ("2021-01-01", "a", "b"), ("2021-02-01", "b", "c"), ("2021-02-01", "b", "c"), ("2021-03-01", "z", "b"),
+        *[(f"2021-0{m}-10", *(("p", "q") if m % 2 else ("q", "p"))) for m in range(1, 7)],
+        ("2021-05-05", "k", "m"), ("2021-05-05", "j", "m"), ("2021-05-05", "m", "n"), ("2021-05-06", ZERO_ID, "o"),
+    ])
+    write_feeds(
+        spark, tmp_root,
+        telco=[telco("a", gender="F", age="18-24"), telco("b", JAN, gender="M", age=None), telco("b", FEB, gender=None, age=None), telco("c", gender=None, age=None)],
+        affluence=[affluence("a", JAN, "low"), affluence("a", FEB, "mid"), affluence("j", cls="high"), affluence("k", cls="low")],
+        home=[home("a"), home("c", geohash="w2g0")],
+    )
+    log.write.parquet(f"{tmp_root}/switch_history.parquet")
+    got = {r.ifa: tuple(r)[2:] for r in current_devices.current_device_profiles(spark, tmp_root).collect()}
+    day = dt.date.fromisoformat
+    assert got == {
+        "c": (day("2021-02-01"), 2, "M", "18-24", "mid", "w2g0"),
+        "b": (day("2021-03-01"), 1, "M", None, None, None),
+        "p": (day("2021-06-10"), 6, None, None, None, None),
+        "n": (day("2021-05-05"), 1, None, None, None, None),
+    }
+
+
 # --- home areas ------------------------------------------------------------
 
 
