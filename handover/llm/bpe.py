@@ -37,7 +37,7 @@ SPACE = regex.compile(r" (?=\S)")
 TWO_SPACES = regex.compile(r" (?:\s|$)")
 NEVER = 1 << 60
 # What a cache may hold of the words last met, and as much again of those before them.
-KEPT_BYTES = 56 << 20
+KEPT_BYTES = 24 << 20
 # Memory of a cached word besides its characters and ids: two objects and a place in a table.
 OVERHEAD = 150
 
