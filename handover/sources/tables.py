@@ -101,9 +101,10 @@ def union_periods(frames: Sequence[DataFrame]) -> DataFrame:
     """UNION ALL of monthly snapshots, matched by column name, repeats kept.
 
     Matching by name (not position) means a month whose columns or struct fields are
-    stored in another order cannot silently swap values.
+    stored in another order cannot silently swap values. A month that lacks a column, or
+    names it otherwise, is an error.
     """
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    return reduce(DataFrame.unionByName, frames)
 
 
 def tag_month(df: DataFrame, periods: Sequence[str], period_col: str = "period") -> DataFrame:
