@@ -22,6 +22,8 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
+from collections.abc import Iterator
 from html import unescape
 
 import pyarrow as pa
@@ -31,10 +33,13 @@ from pyspark.sql import functions as F
 from handover.llm.arrow import map_slices
 
 SKIPPED = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe|select)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe|select)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)",
     re.I | re.S,
 )
 TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""")
+TAG_TO_NEXT_END = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>")
+# One of these signs ends a tag whatever quotes are open before it.
+SURE_END = """>">'>"""
 LABELS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {
@@ -69,15 +74,44 @@ class Node:
         self.children: list[Node | str] = []
 
 
-def _is_out(name: str, attributes: str, parent: Node) -> bool:
-    if parent.out or name in NO_TEXT:
-        return True
-    if name == "header":  # of the page, unless it belongs to an article
-        at: Node | None = parent
-        while at and at.name not in ("article", "main"):
-            at = at.parent
-        return at is None
-    return False
+class _Open:
+    """The elements that are open at a place in a page, the innermost as `at`.
+
+    They are counted by name, in all and since the innermost container, so that only those
+    that end are ever walked through."""
+
+    def __init__(self, body: Node):
+        self.at = body
+        self.counts: Counter[str] = Counter()
+        self.inner: list[Counter[str]] = [Counter()]
+
+    def push(self, node: Node) -> None:
+        self.at = node
+        self.counts[node.name] += 1
+        if node.name in CONTAINERS:
+            self.inner.append(Counter())
+        self.inner[-1][node.name] += 1
+
+    def end(self, names: set[str]) -> None:
+        """End the innermost open element with one of the names; there must be one."""
+        ended = ""
+        while ended not in names:
+            ended = self.at.name
+            self.counts[ended] -= 1
+            self.inner[-1][ended] -= 1
+            if ended in CONTAINERS:
+                self.inner.pop()
+            self.at = self.at.parent
+
+
+def _tags(html: str) -> Iterator[re.Match[str]]:
+    """All tags. Signs > inside quotes do not end a tag, unless a quote is never closed: from
+    that tag on quotes do not count."""
+    for tag in TAG.finditer(html + SURE_END):
+        if tag.end() > len(html):
+            yield from TAG_TO_NEXT_END.finditer(html, tag.start(), html.rfind(">") + 1)
+            return
+        yield tag
 
 
 def _label(name: str, attributes: str) -> str:
@@ -114,38 +148,35 @@ def _leave_out_labelled(nodes: list[Node]) -> None:
 
 
 def parse(html: str) -> tuple[Node, list[Node]]:
-    """The body and all nodes below it, parents first. Missing end tags are supplied."""
+    """The body and all nodes below it, parents first. Missing end tags are supplied, and end
+    tags of nothing ignored. The time taken grows with the page's length, however broken."""
     body = Node("body", None, False)
-    nodes, at, end = [body], body, 0
+    nodes, opened, end = [body], _Open(body), 0
     html = SKIPPED.sub(" ", html)
-    for tag in TAG.finditer(html):
+    for tag in _tags(html):
         if tag.start() > end:
-            at.children.append(html[end : tag.start()])
+            opened.at.children.append(html[end : tag.start()])
         end = tag.end()
         closing, name, attributes = tag[1], tag[2].lower(), tag[3]
         if name in ("html", "body"):
             continue
         if closing:
-            open_node: Node | None = at
-            while open_node and open_node.name != name:
-                open_node = open_node.parent
-            if open_node and open_node.parent:
-                at = open_node.parent
+            if opened.counts[name]:
+                opened.end({name})
             continue
-        ended = {"p"} if name in ENDS_PARAGRAPH else ENDS.get(name)
-        if ended:
-            open_node = at
-            while open_node.parent and open_node.name not in ended and open_node.name not in CONTAINERS:
-                open_node = open_node.parent
-            if open_node.name in ended and open_node.parent:
-                at = open_node.parent
-        node = Node(name, at, _is_out(name, attributes, at), _label(name, attributes))
+        ended = {"p"} if name in ENDS_PARAGRAPH else ENDS.get(name, ())
+        if any(opened.inner[-1][n] for n in ended):
+            opened.end(ended)
+        at = opened.at
+        # A header belongs to the page unless it stands in an article.
+        of_page = name == "header" and not (opened.counts["article"] or opened.counts["main"])
+        node = Node(name, at, at.out or name in NO_TEXT or of_page, _label(name, attributes))
         at.children.append(node)
         nodes.append(node)
         if name not in VOID and not attributes.endswith("/"):
-            at = node
+            opened.push(node)
     if end < len(html):
-        at.children.append(html[end:])
+        opened.at.children.append(html[end:])
     if any(n.label for n in nodes):
         _leave_out_labelled(nodes)
     return body, nodes

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -194,6 +195,14 @@ def test_archives_give_back_what_was_written(spark):
     assert [bytes(r.payload).decode() for r in warc.fetch_records(index.where("page_id = 5")).collect()] == [pages[4][2]]
 
 
+def test_archives_open_the_stores_that_spark_names():
+    store, path = warc.open_store("s3a://bucket/archives/1.warc.zst?region=eu-west-1")
+    assert (store.type_name, path) == ("s3", "bucket/archives/1.warc.zst")
+    for place in ("/data/a b", "file:/data/x", "file:///data/x", "hdfs://host:8020/x", "gs://bucket/x"):
+        assert warc.store_uri(place) == place
+    assert warc.open_store("/data/a b")[1] == "/data/a b"
+
+
 def test_damaged_payloads_are_noticed():
     payload = b"<p>some text</p>"
     record = warc.warc_record(1, "http://a.example/", payload, warc.payload_digest(payload), None)
@@ -240,6 +249,22 @@ def test_long_comments_are_left_out():
     assert html_text.main_text(f'<div class="social"><article><p>{text}</p></article></div>{remarks}') == text.strip()
 
 
+@pytest.mark.parametrize(
+    "broken", ["<div>" * 60000 + "</p>" * 60000, "<a " * 200000, "<!" * 300000, "<p><td>" + "<h1>" * 150000, "<a '\">" * 100000 + '"']
+)
+def test_broken_pages_take_time_by_their_length(broken):
+    """Each takes minutes if every tag looks through all that are open, or through the rest."""
+    start = time.process_time()
+    text = "some words of an article " * 20
+    assert html_text.main_text(f"<article><p>{text}</p></article>{broken}").startswith(text.strip())
+    assert time.process_time() - start < 20
+
+
+def test_an_unclosed_quote_does_not_swallow_the_text():
+    text = "some words of an article " * 20
+    assert html_text.main_text(f'<div><p class="a>b">{text}</p><p title="x>{text}</p><p>{text}</p></div>') == "\n".join([text.strip()] * 3)
+
+
 def test_recurrent_model_beats_word_counts(spark):
     rows = [(i, ("one two three four " if i % 2 else "uno dos tres cuatro ") * 40) for i in range(300)] + [(300, None)]
     found = language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
