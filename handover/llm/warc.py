@@ -9,7 +9,9 @@ Payloads that occur more than once are stored once: the page with the smallest I
 `response`, the others are `revisit` records that refer to it.
 
 Bundles are written by the tasks to `folder`, which must be storage that all executors
-share. A task that runs again writes new files; the index names those that count.
+share: a mounted folder, HDFS, S3 (`s3a://` as well), Google or Azure storage. Credentials for
+object stores come from the executors' environment, as their own tools read them. A task that
+runs again writes new files; the index names those that count.
 """
 
 from __future__ import annotations
@@ -39,6 +41,17 @@ INDEX = "page_id long, file string, frame_offset long, frame_bytes long, record_
 RECORD = "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary"
 
 
+def open_store(file: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a URI or path that Spark can read, and the path in it."""
+    return fs.FileSystem.from_uri(store_uri(file))
+
+
+def store_uri(file: str) -> str:
+    """The same place with the scheme for S3 that Arrow knows; Spark has names of its own."""
+    scheme, mark, rest = file.partition("://")
+    return ("s3" if scheme in ("s3a", "s3n") else scheme) + mark + rest
+
+
 def record_uri(page_id: int | None) -> str:
     return f"<urn:x-page:{'' if page_id is None else page_id}>"
 
@@ -130,7 +143,7 @@ class _Bundle:
 
     def __init__(self, folder: str):
         self.file = f"{folder}/{uuid.uuid4().hex}.warc.zst"
-        store, path = fs.FileSystem.from_uri(self.file)
+        store, path = open_store(self.file)
         store.create_dir(path.rpartition("/")[0], recursive=True)
         self.out = store.open_output_stream(path, compression=None)  # the name would compress it again
         self.packer = zstandard.ZstdCompressor(level=3)
@@ -206,7 +219,7 @@ def read_archives(index: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file in batch.column(0).to_pylist():
-                store, path = fs.FileSystem.from_uri(file)
+                store, path = open_store(file)
                 with store.open_input_file(path) as source:
                     for offset, size in frame_offsets(source):
                         source.seek(offset)
@@ -223,7 +236,7 @@ def fetch_records(index: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                store, path = fs.FileSystem.from_uri(row["file"])
+                store, path = open_store(row["file"])
                 with store.open_input_file(path) as source:
                     source.seek(row["frame_offset"])
                     data = zstandard.ZstdDecompressor().decompress(source.read(row["frame_bytes"]))
