@@ -7,23 +7,29 @@ Texts are lower-cased (A-Z) and end with one end token. Three steps cover the co
    its own documents from common weights, and the weights are averaged by tokens.
 3. `score` reads every document to its end, the state carried from window to window.
 
-The output is factored into classes. Frequent words, `HEAD` of them, form classes of equal
-size, in which the network picks the word. All other words fall into `TAILS` classes by
-their last letters; the network picks the class, and the word's share of its class comes
-from the counts, with room for words never seen. The probabilities of all words add up to
-one, so a score can be held against that of a unigram model.
+The network knows every word that occurs `LEAST` times, so its vocabulary grows with the
+corpus, up to `MOST_WORDS`, since every task sends its weights. The output is factored into
+classes: these words, in order of frequency, form classes that get larger as words get rarer.
+The network picks the class and then the word in it. All other words fall into `TAILS`
+classes by their last letters; the network picks the class, and the word's share of its class
+comes from the counts, with room for words never seen. The probabilities of all words add up
+to one, so a score can be held against that of a unigram model.
 
 The `KNOWN` most frequent words travel to the tasks with their counts; the counts of the
-rarer ones are joined. `HEAD`, `TAILS` and `KNOWN` are fixed, so what is broadcast does not
-grow with the corpus.
+rarer ones are joined. So what is broadcast has a bound.
+
+Texts may be of any length: they are read window by window, and memory depends on the bytes
+read at once and the longest text, not on the two multiplied.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from itertools import repeat
 
 import numpy as np
@@ -36,16 +42,16 @@ from handover.llm.arrow import slices, texts
 from handover.sources.storage import cut_lineage
 
 END = b""
-HEAD, CLASS_SIZE, TAILS = 1024, 32, 32
-CLASSES = HEAD // CLASS_SIZE
+LEAST, MOST_WORDS, TAILS = 8, 1 << 16, 32
 UNITS = 16
 KNOWN = 1 << 19
 SMOOTHING = 0.1
 WINDOW = 16
 STRETCH = 512  # tokens trained on in a row, which keeps the streams of a group alike in length
-STREAMS = 512
+STREAMS = 1024
+SCORED_AT_ONCE = 1 << 15  # tokens of a window when scoring
 PIECE_BYTES = 32 << 20
-MERGED_AT_ONCE = 64
+MERGED_AT_ONCE = 16
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -88,6 +94,7 @@ class Vocabulary:
 
     words: pa.Array
     counts: np.ndarray
+    head: int  # how many of them the network knows
     total: int
     distinct: int
     tail_total: np.ndarray
@@ -99,9 +106,9 @@ class Vocabulary:
         self.rank = {w: i for i, w in enumerate(self.words.to_pylist())}
         tails = np.array([tail_class(w) for w in self.rank], np.int64)
         at = np.arange(len(self.counts))
-        self.symbol = np.where(at < HEAD, at, HEAD + tails).astype(np.int32)
+        self.symbol = np.where(at < self.head, at, self.head + tails).astype(np.int32)
         logs = np.log10(self.counts + SMOOTHING)
-        self.in_tail = np.where(at < HEAD, 0.0, logs - self.tail_norm()[tails])
+        self.in_tail = np.where(at < self.head, 0.0, logs - self.tail_norm()[tails])
         self.unigram = logs - self.norm()
 
     def norm(self) -> float:
@@ -121,35 +128,48 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     if words[:1] != [END]:
         words, n = [END, *words], np.append(0.0, n)
     whole, distinct = int(total[:, 0].sum()), int(total[:, 1].sum())
-    for word, count in zip(words[:HEAD], n):
+    head = min(MOST_WORDS, 1 + int((n[1:] >= LEAST).sum()))
+    for word, count in zip(words[:head], n):
         total[tail_class(word)] -= count, min(count, 1)
-    return Vocabulary(pa.array(words, pa.binary()), n, whole, distinct, total[:, 0], total[:, 1])
+    return Vocabulary(pa.array(words, pa.binary()), n, head, whole, distinct, total[:, 0], total[:, 1])
 
 
 # ---------------------------------------------------------------------------
 # the network
 
 Weights = dict[str, np.ndarray]
+TABLES = ("embedding", "words", "word_bias")  # one row for each word
+
+
+@lru_cache(4)
+def class_starts(head: int) -> np.ndarray:
+    """Ranks at which the classes of the `head` known words start, and `head` itself. A class
+    has four times the square root of its first rank, so most tokens fall into small ones."""
+    starts = [0]
+    while starts[-1] < head:
+        starts.append(min(head, starts[-1] + max(32, 4 * math.isqrt(starts[-1]))))
+    return np.array(starts)
 
 
 def first_weights(vocab: Vocabulary) -> Weights:
     """Small random weights, and biases that give every word its unigram share."""
     rng = np.random.default_rng(7)
-    head = np.zeros(HEAD)
-    head[: min(HEAD, len(vocab.counts))] = vocab.counts[:HEAD]
-    head = (head + SMOOTHING).reshape(CLASSES, CLASS_SIZE)
-    classes = np.concatenate([head.sum(1), vocab.tail_total + SMOOTHING])
+    head = vocab.counts[: vocab.head] + SMOOTHING
+    starts = class_starts(vocab.head)[:-1]
+    within = np.add.reduceat(head, starts)
+    classes = np.concatenate([within, vocab.tail_total + SMOOTHING])
 
     def small(*shape: int) -> np.ndarray:
         return rng.normal(0, 0.1, shape).astype(np.float32)
 
     return {
-        "input": small(HEAD + TAILS, 3 * UNITS),
+        "embedding": small(vocab.head + TAILS, UNITS) * 3,
+        "input": small(UNITS, 3 * UNITS) * 3,
         "state": small(UNITS, 3 * UNITS) * 2,
-        "classes": small(UNITS, CLASSES + TAILS) / 10,
+        "classes": small(UNITS, len(classes)) / 10,
         "class_bias": np.log(classes / classes.sum()).astype(np.float32),
-        "words": small(CLASSES, UNITS, CLASS_SIZE) / 10,
-        "word_bias": np.log(head / head.sum(1, keepdims=True)).astype(np.float32),
+        "words": small(vocab.head, UNITS) / 10,
+        "word_bias": np.log(head / np.repeat(within, np.diff(starts, append=vocab.head))).astype(np.float32),
     }
 
 
@@ -160,7 +180,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 def run_window(w: Weights, inputs: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
     """States after each step of a window (steps, streams, UNITS), and what going back needs."""
     u, states, kept = UNITS, np.empty((*inputs.shape, UNITS), np.float32), []
-    given = w["input"][inputs]
+    given = w["embedding"][inputs] @ w["input"]
     for t in range(len(inputs)):
         from_state = h @ w["state"]
         gates = _sigmoid(given[t, :, : 2 * u] + from_state[:, : 2 * u])
@@ -192,7 +212,9 @@ def _loss_gradient(weights: np.ndarray, total: np.ndarray, chosen: np.ndarray) -
 def outputs(w: Weights, h: np.ndarray, targets: np.ndarray, grads: Weights | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """Natural log-probability of each target symbol; with `grads`, adds the gradients of
     the summed loss to them and returns its gradient by h as well."""
-    cls = np.where(targets < HEAD, targets // CLASS_SIZE, targets - HEAD + CLASSES)
+    starts = class_starts(len(w["words"]))
+    n_classes = len(starts) - 1
+    cls = np.where(targets < starts[-1], np.searchsorted(starts, targets, "right") - 1, targets - starts[-1] + n_classes)
     order = np.argsort(cls.astype(np.uint16), kind="stable")
     h, targets, cls = h[order], targets[order], cls[order]
     logs, weights, total = _choose(h @ w["classes"] + w["class_bias"], cls)
@@ -202,24 +224,25 @@ def outputs(w: Weights, h: np.ndarray, targets: np.ndarray, grads: Weights | Non
         grads["classes"] += h.T @ d
         grads["class_bias"] += d.sum(0)
         back = d @ w["classes"].T
-    ends = np.searchsorted(cls, np.arange(CLASSES + 1))
+    ends = np.searchsorted(cls, np.arange(n_classes + 1))
     for k in np.flatnonzero(np.diff(ends)):
-        own = slice(ends[k], ends[k + 1])
-        word, mine = targets[own] - k * CLASS_SIZE, h[own]
-        found, weights, total = _choose(mine @ w["words"][k] + w["word_bias"][k], word)
+        own, members = slice(ends[k], ends[k + 1]), slice(starts[k], starts[k + 1])
+        word, mine, vectors = targets[own] - starts[k], h[own], w["words"][members]
+        found, weights, total = _choose(mine @ vectors.T + w["word_bias"][members], word)
         logs[own] += found
         if grads is not None:
             d = _loss_gradient(weights, total, word)
-            grads["words"][k] += mine.T @ d
-            grads["word_bias"][k] += d.sum(0)
-            back[own] += d @ w["words"][k].T
+            grads["words"][members] += d.T @ mine
+            grads["word_bias"][members] += d.sum(0)
+            back[own] += d @ vectors
     given = np.empty_like(order)
     given[order] = np.arange(len(order))
     return logs[given], None if back is None else back[given]
 
 
-def go_back(w: Weights, inputs: np.ndarray, kept: list[tuple], d_states: np.ndarray, grads: Weights) -> None:
-    """Add the gradients of a window; they stop at its start."""
+def go_back(w: Weights, inputs: np.ndarray, kept: list[tuple], d_states: np.ndarray, grads: Weights) -> tuple[np.ndarray, np.ndarray]:
+    """Add the gradients of a window, which stop at its start. Those of the embeddings are
+    returned, with the symbols that they belong to."""
     u = UNITS
     d_given = np.empty((*inputs.shape, 3 * u), np.float32)
     dh = np.zeros_like(d_states[0])
@@ -234,21 +257,29 @@ def go_back(w: Weights, inputs: np.ndarray, kept: list[tuple], d_states: np.ndar
         grads["state"] += h.T @ d_from
         dh = dh * keep + d_from @ w["state"].T
     flat, rows = inputs.ravel(), d_given.reshape(-1, 3 * u)
+    grads["input"] += w["embedding"][flat].T @ rows
     order = np.argsort(flat, kind="stable")
     seen, first = np.unique(flat[order], return_index=True)
-    grads["input"][seen] += np.add.reduceat(rows[order], first, axis=0)
+    return seen, np.add.reduceat((rows @ w["input"].T)[order], first, axis=0)
 
 
-class Adam:
-    """Gradient steps scaled by running moments, taken once enough tokens are summed."""
+class Optimiser:
+    """Gradient steps, taken once enough tokens are summed. Shared weights follow running
+    moments (Adam); rows of single words, most of which are rarely met, follow the sum of
+    their squared gradients (Adagrad)."""
 
-    def __init__(self, w: Weights, rate: float = 0.02, tokens: int = 2048):
-        self.w, self.rate, self.least = w, rate, tokens
-        self.grads = {k: np.zeros_like(v) for k, v in w.items()}
-        self.mean = {k: np.zeros_like(v) for k, v in w.items()}
+    def __init__(self, w: Weights, rate: float = 0.03, row_rate: float = 0.1, tokens: int = 2048):
+        self.w, self.rate, self.row_rate, self.least = w, rate, row_rate, tokens
+        self.grads = {k: np.zeros_like(v) for k, v in w.items() if k != "embedding"}
+        self.mean = {k: np.zeros_like(v) for k, v in w.items() if k not in TABLES}
         self.square = {k: np.zeros_like(v) for k, v in w.items()}
         self.steps = self.tokens = 0
 
+    def embed(self, seen: np.ndarray, grads: np.ndarray) -> None:
+        square = self.square["embedding"][seen] + grads * grads
+        self.square["embedding"][seen] = square
+        self.w["embedding"][seen] -= self.row_rate * grads / (np.sqrt(square) + 1e-3)
+
     def step(self, tokens: int) -> None:
         self.tokens += tokens
         if self.tokens < self.least:
@@ -256,49 +287,57 @@ class Adam:
         self.steps += 1
         rate = self.rate * np.sqrt(1 - 0.99**self.steps) / (1 - 0.9**self.steps)
         for k, g in self.grads.items():
-            g /= self.tokens
-            self.mean[k] += 0.1 * (g - self.mean[k])
-            self.square[k] += 0.01 * (g * g - self.square[k])
-            self.w[k] -= rate * self.mean[k] / (np.sqrt(self.square[k]) + 1e-6)
+            if k in TABLES:
+                self.square[k] += g * g
+                g /= np.sqrt(self.square[k]) + 1.0
+                g *= self.row_rate
+                self.w[k] -= g
+            else:
+                g /= self.tokens
+                self.mean[k] += 0.1 * (g - self.mean[k])
+                self.square[k] += 0.01 * (g * g - self.square[k])
+                self.w[k] -= rate * self.mean[k] / (np.sqrt(self.square[k]) + 1e-6)
             g[:] = 0
         self.tokens = 0
 
 
-def streams(sequences: list[np.ndarray], width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Groups of sequences of like length, longest first in each: (their positions, a
-    matrix of steps x streams filled up with -1)."""
+def streams(sequences: list[np.ndarray], width: int) -> Iterator[np.ndarray]:
+    """Positions of the sequences in groups of like length, longest first in each."""
     order = np.argsort([-len(s) for s in sequences], kind="stable")
     for start in range(0, len(order), width):
-        own = order[start : start + width]
-        matrix = np.full((len(sequences[own[0]]), len(own)), -1, np.int32)
-        for column, i in enumerate(own):
-            matrix[: len(sequences[i]), column] = sequences[i]
-        yield own, matrix
-
-
-def windows(matrix: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(inputs, targets, valid) of successive windows, ended streams left out. The input
-    is the symbol before; a text starts after an end token, symbol 0."""
-    before = np.vstack([np.zeros((1, matrix.shape[1]), np.int32), matrix[:-1]])
-    for start in range(0, len(matrix), size):
-        live = int((matrix[start] >= 0).sum())
-        targets = matrix[start : start + size, :live]
-        yield np.maximum(before[start : start + size, :live], 0), targets, targets >= 0
-
-
-def learn(w: Weights, sequences: list[np.ndarray], optimiser: Adam) -> None:
+        yield order[start : start + width]
+
+
+def windows(sequences: list[np.ndarray], steps: int, tokens: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(inputs, targets, valid), steps x streams, of successive windows over sequences sorted
+    longest first; ended ones are left out. The input is the symbol before; a text starts
+    after an end token, symbol 0. Windows get longer while they hold fewer than `tokens`."""
+    flat, lengths = np.concatenate(sequences), np.array([len(s) for s in sequences])
+    firsts = np.cumsum(lengths) - lengths
+    start, live = 0, len(sequences)
+    while start < lengths[0]:
+        live = int((lengths[:live] > start).sum())
+        size = min(max(steps, tokens // live), lengths[0] - start)
+        at = np.arange(start, start + size)[:, None]
+        valid = at < lengths[:live]
+        place = firsts[:live] + np.minimum(at, lengths[:live] - 1)
+        inputs = np.where(at > 0, flat[np.maximum(place - 1, 0)], 0)
+        yield inputs, flat[place], valid
+        start += size
+
+
+def learn(w: Weights, sequences: list[np.ndarray], optimiser: Optimiser) -> None:
     """One pass of truncated backpropagation over all tokens, the groups in random order.
     A long text is learned as several stretches, each of which starts from an empty state."""
     stretches = [s[at : at + STRETCH] for s in sequences for at in range(0, len(s), STRETCH)]
     groups = list(streams(stretches, STREAMS))
     for i in np.random.default_rng(len(sequences)).permutation(len(groups)):
-        matrix = groups[i][1]
-        h = np.zeros((matrix.shape[1], UNITS), np.float32)
-        for inputs, targets, valid in windows(matrix, WINDOW):
+        h = np.zeros((len(groups[i]), UNITS), np.float32)
+        for inputs, targets, valid in windows([stretches[j] for j in groups[i]], WINDOW):
             states, kept = run_window(w, inputs, h[: inputs.shape[1]])
             d_states = np.zeros_like(states)
             _, d_states[valid] = outputs(w, states[valid], targets[valid], optimiser.grads)
-            go_back(w, inputs, kept, d_states, optimiser.grads)
+            optimiser.embed(*go_back(w, inputs, kept, d_states, optimiser.grads))
             h = states[-1]
             optimiser.step(int(valid.sum()))
 
@@ -306,9 +345,9 @@ def learn(w: Weights, sequences: list[np.ndarray], optimiser: Adam) -> None:
 def log_likelihoods(w: Weights, sequences: list[np.ndarray]) -> np.ndarray:
     """Natural log-probability of the symbols of each whole text."""
     found = np.zeros(len(sequences))
-    for own, matrix in streams(sequences, 4 * STREAMS):
-        h = np.zeros((matrix.shape[1], UNITS), np.float32)
-        for inputs, targets, valid in windows(matrix, WINDOW):
+    for own in streams(sequences, 2 * STREAMS):
+        h = np.zeros((len(own), UNITS), np.float32)
+        for inputs, targets, valid in windows([sequences[i] for i in own], WINDOW, SCORED_AT_ONCE):
             states, _ = run_window(w, inputs, h[: inputs.shape[1]])
             logs = np.zeros(targets.shape)
             logs[valid], _ = outputs(w, states[valid], targets[valid])
@@ -336,7 +375,7 @@ def ranks_and_symbols(vocab: Vocabulary, text: bytes) -> tuple[np.ndarray, np.nd
     symbols = vocab.symbol[ranks]
     unknown = np.flatnonzero(ranks < 0)
     rare = [words[i] for i in unknown.tolist()]
-    symbols[unknown] = [HEAD + tail_class(w) for w in rare]
+    symbols[unknown] = [vocab.head + tail_class(w) for w in rare]
     return ranks, symbols, rare
 
 
@@ -354,7 +393,7 @@ def train(docs: DataFrame, shared, start: Weights) -> Weights:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab, w, tokens = _ready(shared), {k: v.copy() for k, v in start.items()}, 0
-        optimiser = Adam(w)
+        optimiser = Optimiser(w)
         for piece in slices(batches, PIECE_BYTES):
             sequences = [ranks_and_symbols(vocab, t)[1] for t in texts(piece.column(0))]
             if sequences:
@@ -373,7 +412,7 @@ def train(docs: DataFrame, shared, start: Weights) -> Weights:
 
     schema = "part long, weights binary, tokens double"
     merged = docs.select("text").mapInArrow(run, schema)
-    for _ in range(3):  # ends in one row for up to MERGED_AT_ONCE ** 3 tasks
+    for _ in range(5):  # ends in one row for up to MERGED_AT_ONCE ** 5 tasks
         merged = merged.groupBy("part").applyInArrow(average, schema)
     found = merged.collect()
     if not found:
@@ -397,7 +436,7 @@ def score(docs: DataFrame, shared, w: Weights, counts: DataFrame) -> DataFrame:
                 ranks, symbols, rare = ranks_and_symbols(vocab, text)
                 known = ranks[ranks >= 0]
                 base = vocab.unigram[known].sum() - norm * len(rare)
-                tail = vocab.in_tail[known].sum() - tail_norm[symbols[ranks < 0] - HEAD].sum()
+                tail = vocab.in_tail[known].sum() - tail_norm[symbols[ranks < 0] - vocab.head].sum()
                 rows.append((len(ranks), int(seen[known].sum()), base, tail))
                 sequences.append(symbols)
                 rare_words += rare

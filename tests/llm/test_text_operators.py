@@ -6,9 +6,12 @@ import hashlib
 import os
 import re
 import time
+import tracemalloc
+import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -273,6 +276,77 @@ def test_recurrent_model_beats_word_counts(spark):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
 
 
+def test_scores_count_every_token(docs):
+    """Counts and the unigram score by hand; the texts hold ties, repeats and unseen words."""
+    tokens = {i: [*re.findall(rb"[^\x20\x09-\x0D]+", low(t)), None] for i, t in enumerate(TEXTS)}
+    held_out = {i: zlib.crc32(str(i).encode()) % 10 == 0 for i in tokens}
+    seen = Counter(w for i, words in tokens.items() if not held_out[i] for w in words)
+    norm = seen.total() + 0.1 * (len(seen) + 1)
+    found = {r.doc_id: r for r in language_model.score_documents(docs).collect()}
+    assert found.keys() == tokens.keys() and any(held_out.values())
+    for i, words in tokens.items():
+        r = found[i]
+        assert (r.held_out, r.n_tokens, r.n_known) == (held_out[i], len(words), sum(w in seen for w in words))
+        assert r.train_tokens == seen.total() and np.isfinite(r.score)
+        assert r.base_score == pytest.approx(sum(np.log10((seen[w] + 0.1) / norm) for w in words))
+
+
+def small_model(n_words: int) -> tuple[language_model.Vocabulary, language_model.Weights]:
+    counts = np.sort(np.arange(n_words) % 97 + 8.0)[::-1]
+    tails = np.full(language_model.TAILS, 5.0)
+    words = pa.array([str(i).encode() for i in range(n_words)], pa.binary())
+    vocab = language_model.Vocabulary(words, counts, n_words, int(counts.sum()), n_words, tails, tails)
+    return vocab, language_model.first_weights(vocab)
+
+
+def test_probabilities_of_all_words_add_up_to_one():
+    vocab, weights = small_model(3000)
+    weights["words"] *= 50
+    symbols = np.arange(vocab.head + language_model.TAILS)
+    for state in np.random.default_rng(1).normal(size=(3, language_model.UNITS)).astype(np.float32):
+        logs, _ = language_model.outputs(weights, np.tile(state, (len(symbols), 1)), symbols)
+        assert np.exp(logs).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_gradients_match_small_changes_of_the_weights():
+    vocab, weights = small_model(200)
+    weights = {k: v.astype(np.float64) for k, v in weights.items()}
+    symbols = np.random.default_rng(2).integers(0, 232, (5, 3)).astype(np.int32)
+    start = np.zeros((3, language_model.UNITS))
+
+    def loss() -> float:
+        states, _ = language_model.run_window(weights, symbols, start)
+        return -language_model.outputs(weights, states.reshape(-1, language_model.UNITS), symbols[::-1].ravel())[0].sum()
+
+    grads = {k: np.zeros_like(v) for k, v in weights.items()}
+    states, kept = language_model.run_window(weights, symbols, start)
+    _, back = language_model.outputs(weights, states.reshape(-1, language_model.UNITS), symbols[::-1].ravel(), grads)
+    seen, rows = language_model.go_back(weights, symbols, kept, back.reshape(states.shape), grads)
+    grads["embedding"][seen] = rows
+    for name, g in grads.items():
+        at = np.unravel_index(np.abs(g).argmax(), g.shape)
+        value, step = weights[name][at], 1e-2
+        weights[name][at] = value + step
+        above = loss()
+        weights[name][at] = value - step
+        assert (above - loss()) / (2 * step) == pytest.approx(g[at], rel=0.02), name
+        weights[name][at] = value
+
+
+def test_a_very_long_text_beside_short_ones_needs_little_memory():
+    """A table of all texts by the longest one's length would take gigabytes."""
+    _, weights = small_model(3000)
+    rng = np.random.default_rng(3)
+    sequences = [rng.integers(0, 3000, n).astype(np.int32) for n in [200_000] + [20] * 2047]
+    tracemalloc.start()
+    found = language_model.log_likelihoods(weights, sequences)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 300e6
+    alone = language_model.log_likelihoods(weights, sequences[:1])
+    assert found[0] == pytest.approx(alone[0], rel=1e-5) and (found < 0).all()
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
