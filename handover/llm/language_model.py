@@ -49,6 +49,7 @@ SMOOTHING = 0.1
 WINDOW = 16
 STRETCH = 512  # tokens trained on in a row, which keeps the streams of a group alike in length
 STREAMS = 1024
+BLOCK = 1 << 17  # numbers in a block of a softmax
 SCORED_AT_ONCE = 1 << 15  # tokens of a window when scoring
 PIECE_BYTES = 32 << 20
 MERGED_AT_ONCE = 16
@@ -166,7 +167,7 @@ def first_weights(vocab: Vocabulary) -> Weights:
         "embedding": small(vocab.head + TAILS, UNITS) * 3,
         "input": small(UNITS, 3 * UNITS) * 3,
         "state": small(UNITS, 3 * UNITS) * 2,
-        "classes": small(UNITS, len(classes)) / 10,
+        "classes": small(len(classes), UNITS) / 10,
         "class_bias": np.log(classes / classes.sum()).astype(np.float32),
         "words": small(vocab.head, UNITS) / 10,
         "word_bias": np.log(head / np.repeat(within, np.diff(starts, append=vocab.head))).astype(np.float32),
@@ -192,21 +193,31 @@ def run_window(w: Weights, inputs: np.ndarray, h: np.ndarray) -> tuple[np.ndarra
     return states, kept
 
 
-def _choose(x: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Log-probability of each row's chosen column under a softmax, and the softmax itself
-    as weights, which take the place of `x`, with their sum in each row."""
-    x -= x.max(axis=1, keepdims=True)
-    logs = x[np.arange(len(x)), chosen]
-    np.exp(x, out=x)
-    total = x @ np.ones(x.shape[1], x.dtype)
-    return logs - np.log(total), x, total
-
-
-def _loss_gradient(weights: np.ndarray, total: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Gradient of the summed loss by the input of `_choose`, in place of its weights."""
-    weights /= total[:, None]
-    weights[np.arange(len(weights)), chosen] -= 1
-    return weights
+def _pick(h: np.ndarray, vectors: np.ndarray, bias: np.ndarray, chosen: np.ndarray, grads: tuple[np.ndarray, np.ndarray] | None) -> tuple[np.ndarray, np.ndarray | None]:
+    """Log-probability of each row's chosen vector under a softmax; with `grads`, adds the
+    gradients of the summed loss by vectors and bias to them and returns that by h as well.
+    Blocks of rows are small enough to stay in a processor's cache."""
+    logs, back = np.empty(len(h), h.dtype), None if grads is None else np.empty_like(h)
+    ones, size = np.ones(len(bias), h.dtype), max(64, BLOCK // len(bias))
+    for at in range(0, len(h), size):
+        rows = slice(at, at + size)
+        mine, word = h[rows], chosen[rows]
+        x = mine @ vectors.T
+        x += bias
+        if x.max() > 60 or x.min() < -60:  # otherwise no sum of exponentials can overflow or vanish
+            x -= x.max(axis=1, keepdims=True)
+        place = np.arange(len(x)), word
+        logs[rows] = x[place]
+        np.exp(x, out=x)
+        total = x @ ones
+        logs[rows] -= np.log(total)
+        if grads is not None:
+            x /= total[:, None]
+            x[place] -= 1
+            grads[0][:] += x.T @ mine
+            grads[1][:] += ones[:1].repeat(len(x)) @ x
+            back[rows] = x @ vectors
+    return logs, back
 
 
 def outputs(w: Weights, h: np.ndarray, targets: np.ndarray, grads: Weights | None = None) -> tuple[np.ndarray, np.ndarray | None]:
@@ -217,24 +228,16 @@ def outputs(w: Weights, h: np.ndarray, targets: np.ndarray, grads: Weights | Non
     cls = np.where(targets < starts[-1], np.searchsorted(starts, targets, "right") - 1, targets - starts[-1] + n_classes)
     order = np.argsort(cls.astype(np.uint16), kind="stable")
     h, targets, cls = h[order], targets[order], cls[order]
-    logs, weights, total = _choose(h @ w["classes"] + w["class_bias"], cls)
-    logs, back = logs.astype(np.float64), None
-    if grads is not None:
-        d = _loss_gradient(weights, total, cls)
-        grads["classes"] += h.T @ d
-        grads["class_bias"] += d.sum(0)
-        back = d @ w["classes"].T
+    found, back = _pick(h, w["classes"], w["class_bias"], cls, grads and (grads["classes"], grads["class_bias"]))
+    logs = found.astype(np.float64)
     ends = np.searchsorted(cls, np.arange(n_classes + 1))
     for k in np.flatnonzero(np.diff(ends)):
         own, members = slice(ends[k], ends[k + 1]), slice(starts[k], starts[k + 1])
-        word, mine, vectors = targets[own] - starts[k], h[own], w["words"][members]
-        found, weights, total = _choose(mine @ vectors.T + w["word_bias"][members], word)
+        of_class = grads and (grads["words"][members], grads["word_bias"][members])
+        found, more = _pick(h[own], w["words"][members], w["word_bias"][members], targets[own] - starts[k], of_class)
         logs[own] += found
-        if grads is not None:
-            d = _loss_gradient(weights, total, word)
-            grads["words"][members] += d.T @ mine
-            grads["word_bias"][members] += d.sum(0)
-            back[own] += d @ vectors
+        if back is not None:
+            back[own] += more
     given = np.empty_like(order)
     given[order] = np.arange(len(order))
     return logs[given], None if back is None else back[given]
