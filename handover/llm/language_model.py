@@ -53,6 +53,7 @@ BLOCK = 1 << 17  # numbers in a block of a softmax
 SCORED_AT_ONCE = 1 << 15  # tokens of a window when scoring
 PIECE_BYTES = 32 << 20
 MERGED_AT_ONCE = 16
+LEARNED_BY_A_TASK = 1 << 21  # tokens, at least; its weights are then smaller than its texts
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -414,7 +415,8 @@ def train(docs: DataFrame, shared, start: Weights) -> Weights:
         return pa.table({"part": [part], "weights": [whole.astype(np.float32).tobytes()], "tokens": [share.sum()]})
 
     schema = "part long, weights binary, tokens double"
-    merged = docs.select("text").mapInArrow(run, schema)
+    tasks = max(1, shared.value.total // LEARNED_BY_A_TASK)
+    merged = docs.select("text").coalesce(tasks).mapInArrow(run, schema)
     for _ in range(5):  # ends in one row for up to MERGED_AT_ONCE ** 5 tasks
         merged = merged.groupBy("part").applyInArrow(average, schema)
     found = merged.collect()
