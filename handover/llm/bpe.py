@@ -37,7 +37,9 @@ SPACE = regex.compile(r" (?=\S)")
 TWO_SPACES = regex.compile(r" (?:\s|$)")
 NEVER = 1 << 60
 # What a cache may hold of the words last met, and as much again of those before them.
-KEPT_BYTES = 24 << 20
+KEPT_BYTES = 12 << 20
+# Pairs of tokens that are remembered as staying apart or not.
+KEPT_PAIRS = 1 << 18
 # Memory of a cached word besides its characters and ids: two objects and a place in a table.
 OVERHEAD = 150
 
@@ -141,6 +143,8 @@ class PrefixEncoder:
                 pair = before << 20 | token
                 fits = compatible.get(pair)
                 if fits is None:
+                    if len(compatible) >= KEPT_PAIRS:
+                        compatible.clear()
                     fits = compatible[pair] = self._survives(before, token)
                 if not fits:
                     continue

@@ -149,20 +149,25 @@ def drop_duplicates(docs: DataFrame, text: str = "text", max_bits: int = 1 << 28
     """The documents without exact copies, all their columns unchanged.
 
     Exactly one row of each group of equal texts stays, one with the largest doc_id.
-    Rows without a copy are not shuffled."""
+    Rows without a copy are not shuffled, nor do they leave Spark: the filter holds hashes
+    of the texts in lower case. `lower` changes more letters than A-Z, so equal texts have
+    equal hashes; the few others that do are told apart by the exact comparison."""
     spark = docs.sparkSession
-    twice = spark.sparkContext.broadcast(repeat_filter(_hashes(docs, text).select("hash"), max_bits))
+    rough = F.unhex(F.sha2(F.lower(F.coalesce(F.col(text), F.lit(""))), 256))
+    hashed = cut_lineage(docs.select(rough.alias("hash")), spark, "text-hashes")
+    twice = spark.sparkContext.broadcast(repeat_filter(hashed, max_bits))
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.frombuffer(twice.value, np.uint8)
+    @F.arrow_udf("boolean")
+    def may_repeat(hashes: pa.Array) -> pa.Array:
+        return pa.array(_may_repeat(hashes.to_pylist(), np.frombuffer(twice.value, np.uint8)))
+
+    def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches):
             hashes = [normalised_hash(t) for t in texts(piece.column(1))]
-            arrays = [piece.column(0), pa.array(hashes, pa.binary()), pa.array(_may_repeat(hashes, bits))]
-            yield pa.RecordBatch.from_arrays(arrays, ["document", "hash", "maybe"])
+            yield pa.RecordBatch.from_arrays([piece.column(0), pa.array(hashes, pa.binary())], ["document", "hash"])
 
-    whole = docs.select(F.struct(*docs.columns).alias("document"), F.col(text).alias("text"))
-    schema = StructType([whole.schema["document"]]).add("hash", "binary").add("maybe", "boolean")
-    checked = whole.mapInArrow(look_up, schema)
+    whole = docs.where(may_repeat(rough)).select(F.struct(*docs.columns).alias("document"), F.col(text).alias("text"))
+    repeated = whole.mapInArrow(exact, StructType([whole.schema["document"]]).add("hash", "binary"))
     order = F.struct(F.col("document.doc_id"), F.xxhash64("document"))
-    first = checked.where("maybe").groupBy("hash").agg(F.max_by("document", order).alias("document"))
-    return checked.where("not maybe").select("document.*").unionAll(first.select("document.*"))
+    first = repeated.groupBy("hash").agg(F.max_by("document", order).alias("document"))
+    return docs.where(~may_repeat(rough)).unionAll(first.select("document.*"))

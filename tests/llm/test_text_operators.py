@@ -62,6 +62,18 @@ def test_exact_duplicates(docs):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(max(g) for g in groups.values())
 
 
+def test_documents_without_a_copy_never_leave_spark(docs, capsys):
+    exact_dedup.drop_duplicates(docs).explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1  # the exact comparison of possible copies
+
+
+def test_remembered_token_pairs_are_bounded(monkeypatch):
+    monkeypatch.setattr(bpe, "KEPT_PAIRS", 2)
+    letters = {c: i for i, c in enumerate("abcdefgh")}
+    words = bpe.PrefixEncoder({"model": {"vocab": letters, "merges": []}})
+    assert words.encode("abcdefgh").tolist() == list(range(8)) and len(words.compatible) <= 2
+
+
 def test_a_full_filter_loses_no_duplicate(docs):
     small = exact_dedup.duplicate_groups(docs, max_bits=exact_dedup.BLOCK)
     assert small.exceptAll(exact_dedup.duplicate_groups(docs)).count() == 0
