@@ -6,6 +6,10 @@ graph, however long its chains. After convergence every node hangs on the smalle
 node of its component, so that node's group may hold a large share of all edges; the
 joins therefore split hot nodes. Every round is written to shared storage, so a lost
 executor costs one round.
+
+Every round shuffles all edges several times. Nodes that are texts, or that belong to
+separate graphs, are therefore numbered first: the rounds then move two integers an edge,
+and the names are looked up again at the end.
 """
 
 from __future__ import annotations
@@ -14,34 +18,31 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from handover.operators.skew import WEIGHT, salted_join
 from handover.sources.storage import cut_lineage
 
 
-def _smallest(edges: DataFrame, keys: list[str], other: str) -> DataFrame:
-    return edges.groupBy(*keys).agg(F.min(other).alias("m"), F.count(F.lit(1)).alias(WEIGHT))
-
-
-def _with_smallest(edges: DataFrame, keys: list[str], other: str) -> DataFrame:
-    m = _smallest(edges, keys, other)
-    return salted_join(edges, m.drop(WEIGHT), keys, "inner", m.select(*keys, WEIGHT))
+def _with_smallest(edges: DataFrame, key: str, other: str) -> DataFrame:
+    m = edges.groupBy(key).agg(F.min(other).alias("m"), F.count(F.lit(1)).alias(WEIGHT))
+    return salted_join(edges, m.drop(WEIGHT), [key], "inner", m.select(key, WEIGHT))
 
 
-def _large_star(e: DataFrame, within: list[str]) -> DataFrame:
+def _large_star(e: DataFrame) -> DataFrame:
     """Connect every strictly larger neighbour of x to the smallest node of x's
     closed neighbourhood."""
-    flipped = e.select(*within, F.col("v").alias("x"), F.col("u").alias("y"))
-    both = e.select(*within, F.col("u").alias("x"), F.col("v").alias("y")).unionAll(flipped)
-    linked = _with_smallest(both, [*within, "x"], "y").where(F.col("y") > F.col("x"))
-    return linked.select(*within, F.least("m", "x").alias("u"), F.col("y").alias("v")).distinct()
+    flipped = e.select(F.col("v").alias("x"), F.col("u").alias("y"))
+    both = e.select(F.col("u").alias("x"), F.col("v").alias("y")).unionAll(flipped)
+    linked = _with_smallest(both, "x", "y").where(F.col("y") > F.col("x"))
+    return linked.select(F.least("m", "x").alias("u"), F.col("y").alias("v")).distinct()
 
 
-def _small_star(e: DataFrame, within: list[str]) -> DataFrame:
+def _small_star(e: DataFrame) -> DataFrame:
     """Connect every node and its smaller neighbours to the smallest of those."""
-    linked = _with_smallest(e, [*within, "v"], "u")
-    pairs = linked.select(*within, F.col("m").alias("a"), F.explode(F.array("u", "v")).alias("b"))
-    return pairs.where("a != b").select(*within, F.col("a").alias("u"), F.col("b").alias("v")).distinct()
+    linked = _with_smallest(e, "v", "u")
+    pairs = linked.select(F.col("m").alias("a"), F.explode(F.array("u", "v")).alias("b"))
+    return pairs.where("a != b").select(F.col("a").alias("u"), F.col("b").alias("v")).distinct()
 
 
 def _signature(e: DataFrame) -> tuple:
@@ -51,6 +52,43 @@ def _signature(e: DataFrame) -> tuple:
     return tuple(e.agg(F.count(F.lit(1)), F.sum(h.cast("decimal(38,0)")), F.bit_xor(h)).first())
 
 
+def _stars(e: DataFrame) -> DataFrame:
+    """Edges (u, v) from the smallest node of each component to all its others, for
+    distinct edges with u < v."""
+    before, now = None, _signature(e)
+    while now != before:
+        e = cut_lineage(_small_star(_large_star(e)), e.sparkSession, "component-round")
+        before, now = now, _signature(e)
+    return e
+
+
+def _members(stars: DataFrame) -> DataFrame:
+    roots = stars.select(F.col("u").alias("node"), F.col("u").alias("component")).distinct()
+    return stars.select(F.col("v").alias("node"), F.col("u").alias("component")).unionAll(roots)
+
+
+def _named_components(given: DataFrame, within: list[str]) -> DataFrame:
+    """Components of distinct edges between nodes of any type, found by numbers."""
+    spark, node = given.sparkSession, [*within, "node"]
+    ends = given.select(*within, F.explode(F.array("u", "v")).alias("node"), (F.col("u") == F.col("v")).alias("loop"))
+    nodes = ends.groupBy(*node).agg(F.count(F.lit(1)).alias(WEIGHT), F.max("loop").alias("loop"))
+    # Stored, so that every use sees the same numbers.
+    nodes = cut_lineage(nodes.withColumn("n", F.monotonically_increasing_id()), spark, "component-nodes")
+
+    e = given.where("u != v")
+    for end in ("u", "v"):
+        keys = [*within, end]
+        named = nodes.withColumnRenamed("node", end)
+        e = salted_join(e, named.select(*keys, F.col("n").alias(f"n_{end}")), keys, "inner", named.select(*keys, WEIGHT)).drop(end)
+    e = cut_lineage(e.select(F.least("n_u", "n_v").alias("u"), F.greatest("n_u", "n_v").alias("v")), spark, "component-links")
+
+    found = _members(_stars(e)).withColumnRenamed("node", "n")
+    placed = nodes.drop(WEIGHT).join(found, "n", "left").where("component is not null or loop")
+    placed = cut_lineage(placed.select(*node, F.coalesce("component", "n").alias("c")), spark, "component-members")
+    smallest = placed.groupBy("c").agg(F.min("node").alias("component"), F.count(F.lit(1)).alias(WEIGHT))
+    return salted_join(placed, smallest.drop(WEIGHT), ["c"], "inner", smallest.select("c", WEIGHT)).drop("c")
+
+
 def connected_components(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """(within..., node, component), component being the smallest node of the group.
 
@@ -58,18 +96,12 @@ def connected_components(edges: DataFrame, within: Sequence[str] = ()) -> DataFr
     `within` columns keep graphs apart. An edge from a node to itself makes it a node.
     Edges with a null end are ignored.
     """
-    spark, within = edges.sparkSession, list(within)
+    within = list(within)
     ends = edges.where("u is not null and v is not null").select(
         *within, F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")
     )
-    given = cut_lineage(ends.distinct(), spark, "component-edges")
-    e = given.where("u != v")
-    before, now = None, _signature(e)
-    while now != before:
-        e = cut_lineage(_small_star(_large_star(e, within), within), spark, "component-round")
-        before, now = now, _signature(e)
-    loops = given.where("u = v")
-    roots = e.select(*within, F.col("u").alias("node"), F.col("u").alias("component"))
-    members = e.select(*within, F.col("v").alias("node"), F.col("u").alias("component"))
-    alone = loops.select(*within, F.col("u").alias("node"), F.col("u").alias("component"))
-    return members.unionAll(roots).unionAll(alone).groupBy(*within, "node").agg(F.min("component").alias("component"))
+    given = cut_lineage(ends.distinct(), edges.sparkSession, "component-edges")
+    if within or not isinstance(given.schema["u"].dataType, IntegralType):
+        return _named_components(given, within)
+    alone = given.where("u = v").select(F.col("u").alias("node"), F.col("u").alias("component"))
+    return _members(_stars(given.where("u != v"))).unionAll(alone).groupBy("node").agg(F.min("component").alias("component"))

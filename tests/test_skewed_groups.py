@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from builder import home, lifestage, switch, telco, write_feeds
 from handover.config import MY, TH, SkewPolicy
+from handover.operators import components
 from handover.operators.components import connected_components
 from handover.operators.enrich import LARGEST_COUNT, saturating_product
 from handover.operators.skew import ROW_HASH, SALT, hot_keys, key_counts, replicate, row_hash, salted_join, spread
@@ -37,6 +38,16 @@ def test_components_of_a_star_a_path_and_a_loop(spark):
     assert found == {i: 0 for i in range(300)} | {i: 1000 for i in range(1000, 1051)} | {5000: 5000}
 
 
+def test_rounds_move_numbers_instead_of_names(spark, monkeypatch):
+    stored = {}
+    real = components.cut_lineage
+    monkeypatch.setattr(components, "cut_lineage", lambda df, spark, name: stored.setdefault(name, df) and real(df, spark, name))
+    edges = [("x", "b", "a"), ("x", "b", "c"), ("y", "c", "d"), ("y", "e", "e"), ("y", "e", None)]
+    found = connected_components(spark.createDataFrame(edges, "g string, u string, v string"), ["g"])
+    assert {tuple(r) for r in found.collect()} == {("x", n, "a") for n in "abc"} | {("y", "c", "c"), ("y", "d", "c"), ("y", "e", "e")}
+    assert [t for _, t in stored["component-round"].dtypes] == ["bigint", "bigint"]
+
+
 def test_switches_naming_one_device_twice_stay_in_the_chains(spark, tmp_root):
     root = write_feeds(spark, tmp_root, switches=[switch("s", "s"), switch("a", "b"), switch("b", "b"), switch("b", "c")])
     got = {tuple(r)[1:] for r in chains.switch_chain_lineage(spark, root).collect()}
