@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from handover.functions.columns import null_safe_size
+from handover.sources.storage import cut_lineage
 from handover.sources.tables import AFFLUENCE, HOUSEHOLDS, LIFESTAGE, SWITCHES, TELCO, read_table
 
 CLASSES = ("low", "mid", "high", "affluent")
@@ -111,10 +112,18 @@ class AffluenceModel:
         return to_label.transform(scored)
 
 
-def train_affluence_model(spark: SparkSession, root: str, seed: int = 7) -> tuple[AffluenceModel, DataFrame]:
-    """Fit on four fifths of the labelled IDs; return the model and the held-out rows."""
-    data = labelled_rows(spark, root).join(device_features(spark, root), ["market", "period", "ifa"], "left")
+def train_affluence_model(
+    spark: SparkSession, root: str, seed: int = 7, features: DataFrame | None = None
+) -> tuple[AffluenceModel, DataFrame]:
+    """Fit on four fifths of the labelled IDs; return the model and the held-out rows.
+
+    `features` takes the place of `device_features` when the caller has them stored."""
+    if features is None:
+        features = device_features(spark, root)
+    data = labelled_rows(spark, root).join(features, ["market", "period", "ifa"], "left")
     data = data.fillna({c: "unknown" for c in CATEGORICAL}).fillna({c: -1.0 for c in NUMERIC})
+    # Every indexer and the forest read the rows again; the joins are done once.
+    data = cut_lineage(data, spark, "affluence-training")
     train = data.where(~_held_out(F.col("ifa")))
     test = data.where(_held_out(F.col("ifa")))
     model = _pipeline(seed).fit(train)
@@ -137,7 +146,8 @@ def affluence_model_quality(spark: SparkSession, root: str) -> DataFrame:
 def affluence_model_for_unscored(spark: SparkSession, root: str) -> DataFrame:
     """Predicted affluence class for every (market, period, old ID) of the switch
     feed without a labelled affluence row for that period and ID."""
-    model, _ = train_affluence_model(spark, root)
+    features = cut_lineage(device_features(spark, root), spark, "device-features")
+    model, _ = train_affluence_model(spark, root, features=features)
     targets = (
         read_table(spark, root, SWITCHES)
         .where(F.col("old_ifa").isNotNull())
@@ -145,6 +155,6 @@ def affluence_model_for_unscored(spark: SparkSession, root: str) -> DataFrame:
         .distinct()
         .join(labelled_rows(spark, root).select("period", "ifa"), ["period", "ifa"], "left_anti")
     )
-    feats = targets.join(device_features(spark, root), ["market", "period", "ifa"], "left")
+    feats = targets.join(features, ["market", "period", "ifa"], "left")
     feats = feats.fillna({c: "unknown" for c in CATEGORICAL}).fillna({c: -1.0 for c in NUMERIC})
     return model.predict(feats).select("market", "period", "ifa", "predicted")

@@ -57,6 +57,11 @@ def test_carrier_reach_within_five_percent(spark, sf01):
         assert abs(r.estimate - r.exact) <= 0.05 * r.exact
 
 
+def test_training_rows_are_joined_once(spark, sf01):
+    _, held_out = affluence_model.train_affluence_model(spark, sf01)
+    assert all("affluence-training" in path for path in held_out.inputFiles())
+
+
 def test_affluence_model_beats_majority_class(spark, sf01):
     (q,) = affluence_model.affluence_model_quality(spark, sf01).collect()
     assert q.accuracy >= q.majority_share + 0.05
