@@ -17,6 +17,9 @@ def slices(batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
         rows = max(1, int(batch.num_rows * limit / max(1, batch.nbytes)))
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+        del batch  # before the next one is read
+    # The process waits for further tasks and would keep what it has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def texts(column: pa.Array) -> Iterator[bytes]:
@@ -24,11 +27,12 @@ def texts(column: pa.Array) -> Iterator[bytes]:
     return (value.encode() if value else b"" for value in column.to_pylist())
 
 
-def map_slices(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    """`work` on every slice of every partition."""
+def map_slices(
+    df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, limit: int = SLICE_BYTES
+) -> DataFrame:
+    """`work` on every slice, of about `limit` bytes, of every partition."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in slices(batches):
-            yield work(piece)
+        return map(work, slices(batches, limit))
 
     return df.mapInArrow(run, schema)

@@ -38,6 +38,8 @@ TWO_SPACES = regex.compile(r" (?:\s|$)")
 NEVER = 1 << 60
 # What a cache may hold of the words last met, and as much again of those before them.
 KEPT_BYTES = 12 << 20
+# Text that is encoded before its ids are handed on.
+SLICE = 1 << 20
 # Pairs of tokens that are remembered as staying apart or not.
 KEPT_PAIRS = 1 << 18
 # Memory of a cached word besides its characters and ids: two objects and a place in a table.
@@ -208,7 +210,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFra
         return pa.RecordBatch.from_arrays([piece.column(0), ids], ["doc_id", "ids"])
 
     narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text).alias("text"))
-    return map_slices(narrow, run, "doc_id long, ids array<int>")
+    return map_slices(narrow, run, "doc_id long, ids array<int>", SLICE)
 
 
 def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
@@ -221,7 +223,7 @@ def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
             [piece.column(0), pa.array([decode(i or []) for i in piece.column(1).to_pylist()], pa.string())], ["doc_id", "text"]
         )
 
-    return map_slices(encoded.select("doc_id", "ids"), run, "doc_id long, text string")
+    return map_slices(encoded.select("doc_id", "ids"), run, "doc_id long, text string", SLICE)
 
 
 def encoding_digests(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
@@ -243,4 +245,4 @@ def encoding_digests(docs: DataFrame, tokenizer: str, text: str = "text") -> Dat
         )
 
     narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text).alias("text"))
-    return map_slices(narrow, run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return map_slices(narrow, run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string", SLICE)

@@ -27,6 +27,7 @@ from handover.llm import (
     suffix_dedup,
     warc,
 )
+from handover.llm.arrow import slices
 from handover.sources.storage import fresh_dir
 
 SCHEMA = "doc_id long, text string, source string, hash string, size int, bucket string"
@@ -142,6 +143,19 @@ def test_token_ids_equal_the_reference_tokenizer(docs):
         assert words.encode(text).tolist() == known.encode(text, add_special_tokens=False).ids
 
 
+def test_a_batch_is_freed_before_the_next_is_read():
+    held = []
+
+    def batches():
+        before = pa.total_allocated_bytes()
+        for _ in range(3):
+            held.append(pa.total_allocated_bytes() - before)
+            yield pa.RecordBatch.from_arrays([pa.array(["x" * 1000] * 1000)], ["text"])
+
+    assert sum(map(len, slices(batches()))) == 3000
+    assert max(held) < 100_000
+
+
 def test_mix_meets_its_budgets(docs):
     keyed = mixing.keyed_sizes(docs, 1)
     budgets = mixing.source_budgets(keyed)
