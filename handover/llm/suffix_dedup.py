@@ -40,6 +40,7 @@ MOST_WINDOWS = 64  # in one string, which bounds the rounds
 PART_BYTES = 12 << 20
 SORTED_AT_ONCE = 2_000
 SLICE = 4 << 20
+AT_ONCE = 1 << 18  # positions whose hashes are computed together
 MOST_STRINGS = 10_000  # of one anchor that are sorted together
 SAMPLE_BYTES = 64 << 20  # of text in which anchors are counted
 # The columns of a table of strings besides their bytes.
@@ -47,8 +48,8 @@ DOC, CHECK, START, SIZE, ANCHOR_HASH = range(5)
 
 
 def _words(data: np.ndarray) -> np.ndarray:
-    """The eight bytes from each position on as one integer; `data` ends in padding."""
-    return np.lib.stride_tricks.as_strided(data, (len(data) - 7, 8), (1, 1)).copy().view("<u8").ravel()
+    """The eight bytes from each position on as one integer, a view of `data`, which ends in padding."""
+    return np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
 
 
 def piece_hashes(first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -75,21 +76,32 @@ def _ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)
 
 
+def _runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Successive items whose sizes add up to about `limit`, which bounds the work on each run."""
+    edges = np.flatnonzero(np.diff(np.cumsum(sizes) // limit, prepend=-1))
+    yield from map(slice, edges.tolist(), [*edges[1:].tolist(), len(sizes)])
+
+
 def cut_strings(words: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Anchor, text number, start and size of every string of the joined texts."""
     begins = np.cumsum(sizes) - sizes
-    windows = np.maximum(sizes - length + 1, 0)
-    at, text = _ragged(begins, windows), np.repeat(np.arange(len(sizes)), windows)
-    if not len(at):
-        return np.zeros(0, np.uint32), text, at, at
-    anchors = anchor_hashes(piece_hashes(words[: 8 - ANCHOR], words[ANCHOR - 8 :]), length)[at]
-    new = np.ones(len(at), bool)
-    new[1:] = (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])
+    ends = begins + np.maximum(sizes - length + 1, 0)  # of the windows' starts
+    one, other = words[: 8 - ANCHOR], words[ANCHOR - 8 :]
+    pieces = np.empty(len(one), np.uint32)
+    for i in range(0, len(pieces), AT_ONCE):
+        pieces[i : i + AT_ONCE] = piece_hashes(one[i : i + AT_ONCE], other[i : i + AT_ONCE])
+    anchors = anchor_hashes(pieces, length)
+    new = np.ones(len(anchors), bool)
+    new[1:] = anchors[1:] != anchors[:-1]
+    new[begins] = True
     first = np.flatnonzero(new)
-    within = np.arange(len(at)) - np.repeat(first, np.diff(np.append(first, len(at))))
-    first = np.flatnonzero(within % MOST_WINDOWS == 0)
-    count = np.diff(np.append(first, len(at)))
-    return anchors[first], text[first], at[first], count + length - 1
+    text = np.searchsorted(begins, first, side="right") - 1
+    count = np.minimum(np.append(first[1:], len(anchors)), ends[text]) - first
+    first, text, count = (a[count > 0] for a in (first, text, count))
+    strings = -(-count // MOST_WINDOWS)
+    before = MOST_WINDOWS * _ragged(np.zeros_like(strings), strings)
+    at, left = np.repeat(first, strings) + before, np.repeat(count, strings) - before
+    return anchors[at], np.repeat(text, strings), at, np.minimum(left, MOST_WINDOWS) + length - 1
 
 
 def _content_hash(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -146,10 +158,14 @@ def shared_surroundings(
     on one side. So the anchor and that many bytes before or after it, at any of its
     places in the string, must occur in both documents."""
     side = (length - ANCHOR) // 2
-    count = sizes - ANCHOR + 1
-    at, string = _ragged(starts, count), np.repeat(np.arange(len(starts)), count)
-    here = piece_hashes(words[at], words[at + ANCHOR - 8]) == anchors[string]
-    at, string = at[here], string[here]
+    places, strings = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for own in _runs(sizes - ANCHOR + 1, AT_ONCE):
+        count = sizes[own] - ANCHOR + 1
+        at, string = _ragged(starts[own], count), np.repeat(np.arange(own.start, own.stop), count)
+        here = piece_hashes(words[at], words[at + ANCHOR - 8]) == anchors[string]
+        places.append(at[here])
+        strings.append(string[here])
+    at, string = np.concatenate(places), np.concatenate(strings)
     keys, owners = [], []
     for sign, first in ((1, ANCHOR), (2, -side)):
         inside = at + first + side <= starts[string] + sizes[string] if first > 0 else at + first >= starts[string]
@@ -304,8 +320,10 @@ def deal_strings(docs: DataFrame, length: int, parts: int, common: np.ndarray) -
             for part, own in by_part(meta[ANCHOR_HASH][left] % parts):
                 own = left[own]
                 rows.append((part, len(own), _pack(meta[:, own]), _pack(data[_ragged(at[own], meta[SIZE][own])])))
-            if single.any():
-                strings = np.flatnonzero(single)
+            singles = np.flatnonzero(single)
+            singles = singles[np.argsort(meta[ANCHOR_HASH][singles], kind="stable")]
+            for run in _runs(meta[SIZE][singles] - length + 1, AT_ONCE):
+                strings = singles[run]
                 windows = meta[SIZE][strings] - length + 1
                 string = np.repeat(strings, windows)
                 place = _ragged(at[strings], windows)
@@ -314,8 +332,8 @@ def deal_strings(docs: DataFrame, length: int, parts: int, common: np.ndarray) -
                 later = windows_of_earlier(one, two, doc)
                 new = later.copy()
                 new[1:] &= ~later[:-1] | (string[1:] != string[:-1])
-                first, run = np.flatnonzero(new), np.bincount(np.cumsum(new)[later] - 1)
-                spans = np.array([doc[first], check[first], start[first], run + length - 1, run], np.int64)
+                first, count = np.flatnonzero(new), np.bincount(np.cumsum(new)[later] - 1)
+                spans = np.array([doc[first], check[first], start[first], count + length - 1, count], np.int64)
                 rows.append((rows[0][0], len(first), _pack(spans), b""))
                 left = np.flatnonzero(~later)
                 table = np.array([doc, check, start, one.view(np.int64), two.view(np.int64)])

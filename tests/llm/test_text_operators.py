@@ -128,6 +128,15 @@ def test_passage_in_every_document_is_dealt_out(spark):
     assert found[0] == found[1] and len(found[0]) == 2999
 
 
+def test_cutting_a_text_needs_little_memory():
+    data = np.random.default_rng(3).integers(97, 123, (2 << 20) + 66).astype(np.uint8)
+    tracemalloc.start()
+    suffix_dedup.cut_strings(suffix_dedup._words(data), np.array([2 << 20]), 50)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 64 << 20
+
+
 def test_token_ids_equal_the_reference_tokenizer(docs):
     from tokenizers import Tokenizer
 
