@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,3 +88,20 @@ def test_compat_budget_gate(spark, tmp_root):
     quality.require_compat_budget(spark, tmp_root, 9)
     with pytest.raises(quality.CompatJobTooLarge):
         quality.require_compat_budget(spark, tmp_root, 8)
+
+
+def test_duplicate_keys_are_counted_without_moving_whole_rows(spark, capsys):
+    schema = "market string, ifa string, left string, right string, at timestamp, device struct<name: string, price: float>"
+    at, later = datetime(2021, 1, 1), datetime(2021, 1, 1, microsecond=1)
+    rows = [
+        ("MY", "nulls", None, "x", at, None), ("MY", "nulls", "x", None, at, None), ("MY", "nulls", "x", None, at, (None, None)),
+        ("MY", "zeros", "x", "x", at, ("a", 0.0)), ("MY", "zeros", "x", "x", at, ("a", -0.0)),
+        ("MY", "times", "x", "x", at, None), ("MY", "times", "x", "x", later, None),
+        ("MY", "once", "x", "x", at, None), ("MY", None, "x", "x", at, None), ("MY", None, "x", "x", at, None),
+    ]
+    keys = {"market": F.col("market"), "ifa": F.col("ifa")}
+    found = quality._duplicates(spark.createDataFrame(rows, schema), "made up", keys, "ifa")
+    assert {(r.ifa, r.rows, r.distinct_rows) for r in found.collect()} == {("nulls", 3, 3), ("zeros", 2, 1), ("times", 2, 2)}
+    found.explain("formatted")
+    grouped = [line for line in capsys.readouterr().out.splitlines() if line.startswith("Keys [")]
+    assert grouped and not any("device" in line for line in grouped)
