@@ -23,17 +23,13 @@ PART = "market"
 
 
 def switch_edges(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct undirected ID pairs (market, u, v) with u <= v by byte order."""
+    """The undirected ID pair (market, u, v) of every usable switch, u <= v by byte order."""
     sw = read_table(spark, root, SWITCHES)
     ok = (
         F.col("old_ifa").isNotNull() & F.col("new_ifa").isNotNull()
         & (F.col("old_ifa") != ZERO_ID) & (F.col("new_ifa") != ZERO_ID)
     )
-    return (
-        sw.where(ok)
-        .select(PART, F.least("old_ifa", "new_ifa").alias("u"), F.greatest("old_ifa", "new_ifa").alias("v"))
-        .distinct()
-    )
+    return sw.where(ok).select(PART, F.least("old_ifa", "new_ifa").alias("u"), F.greatest("old_ifa", "new_ifa").alias("v"))
 
 
 def _chain_sizes(comp: DataFrame) -> DataFrame:
@@ -45,9 +41,11 @@ def switch_chain_lineage(spark: SparkSession, root: str) -> DataFrame:
     number of IDs in the chain and the number of distinct ID pairs linking them."""
     edges = switch_edges(spark, root)
     comp = cut_lineage(connected_components(edges, [PART]), spark, "chains")
-    pairs = salted_join(edges, comp.withColumnRenamed("node", "u"), [PART, "u"])
-    edge_counts = pairs.groupBy(PART, "component").agg(F.count(F.lit(1)).alias("chain_edges"))
-    chains = _chain_sizes(comp).join(edge_counts, [PART, "component"])
+    # Pairs are counted by their smaller ID first, so that each ID is joined once.
+    pairs = edges.distinct().groupBy(PART, F.col("u").alias("node")).agg(F.count(F.lit(1)).alias("pairs"))
+    chains = comp.join(pairs, [PART, "node"], "left").groupBy(PART, "component").agg(
+        F.count(F.lit(1)).alias("chain_ids"), F.sum("pairs").alias("chain_edges")
+    )
     weights = chains.select(PART, "component", F.col("chain_ids").alias(WEIGHT))
     return salted_join(comp, chains, [PART, "component"], "left", weights).select(
         PART, F.col("node").alias("ifa"), F.col("component").alias("chain_id"), "chain_ids", "chain_edges"

@@ -73,3 +73,14 @@ def test_products_beyond_a_bigint_are_capped(spark):
     rows = spark.createDataFrame([(60000, 60000), (3_600_000_000, 7_200_000_000)], "a long, b long")
     found = [r[0] for r in rows.select(saturating_product(F.col("a"), F.col("b"))).collect()]
     assert found == [3_600_000_000, LARGEST_COUNT]
+
+
+def test_chain_links_are_counted_by_id_before_they_are_joined(spark, tmp_root, capsys):
+    pairs = [("a", "b"), ("b", "a"), ("a", "b"), ("b", "c"), ("a", "c"), ("d", "d")]
+    root = write_feeds(spark, tmp_root, switches=[switch(old, new) for old, new in pairs])
+    found = chains.switch_chain_lineage(spark, root)
+    found.explain()
+    assert capsys.readouterr().out.count("Join") <= 4
+    assert {(r.ifa, r.chain_id, r.chain_ids, r.chain_edges) for r in found.collect()} == {
+        ("a", "a", 3, 3), ("b", "a", 3, 3), ("c", "a", 3, 3), ("d", "d", 1, 1)
+    }
