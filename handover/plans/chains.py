@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from handover.config import ZERO_ID
-from handover.operators.components import connected_components
+from handover.operators.components import component_sizes, connected_components
 from handover.operators.skew import WEIGHT, salted_join
 from handover.sources.storage import cut_lineage
 from handover.sources.tables import SWITCHES, read_table
@@ -32,10 +32,6 @@ def switch_edges(spark: SparkSession, root: str) -> DataFrame:
     return sw.where(ok).select(PART, F.least("old_ifa", "new_ifa").alias("u"), F.greatest("old_ifa", "new_ifa").alias("v"))
 
 
-def _chain_sizes(comp: DataFrame) -> DataFrame:
-    return comp.groupBy(PART, "component").agg(F.count(F.lit(1)).alias("chain_ids"))
-
-
 def switch_chain_lineage(spark: SparkSession, root: str) -> DataFrame:
     """Each ID on a usable switch edge with its chain (the chain's smallest ID), the
     number of IDs in the chain and the number of distinct ID pairs linking them."""
@@ -54,5 +50,5 @@ def switch_chain_lineage(spark: SparkSession, root: str) -> DataFrame:
 
 def switch_chain_lengths(spark: SparkSession, root: str) -> DataFrame:
     """Number of chains per market and chain size (IDs in the chain)."""
-    sizes = _chain_sizes(connected_components(switch_edges(spark, root), [PART]))
-    return sizes.groupBy(PART, "chain_ids").agg(F.count(F.lit(1)).alias("chains"))
+    sizes = component_sizes(switch_edges(spark, root), [PART])
+    return sizes.groupBy(PART, F.col("nodes").alias("chain_ids")).agg(F.count(F.lit(1)).alias("chains"))

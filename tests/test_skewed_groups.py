@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from builder import home, lifestage, switch, telco, write_feeds
 from handover.config import MY, TH, SkewPolicy
 from handover.operators import components
-from handover.operators.components import connected_components
+from handover.operators.components import component_sizes, connected_components, pack_text, unpack_text
 from handover.operators.enrich import LARGEST_COUNT, saturating_product
 from handover.operators.skew import ROW_HASH, SALT, hot_keys, key_counts, replicate, row_hash, salted_join, spread
 from handover.plans import chains, wide_table
@@ -48,6 +48,29 @@ def test_rounds_move_numbers_instead_of_names(spark, monkeypatch):
     assert [t for _, t in stored["component-round"].dtypes] == ["bigint", "bigint"]
 
 
+def test_packed_texts_are_short_and_come_back(spark):
+    uuid = "0a1b2c3d-0000-4fff-8abc-0123456789ef"
+    texts = [uuid, uuid.upper(), uuid + "\n", uuid.replace("-", ""), " " + uuid, "", "a", "é", "0123456789abcde", "0123456789abcdef"]
+    packed = spark.createDataFrame([(t,) for t in texts], "t string").select("t", pack_text(F.col("t")).alias("p"))
+    rows = packed.select("t", "p", unpack_text(F.col("p")).alias("back")).collect()
+    assert [r.back for r in rows] == texts and len({bytes(r.p) for r in rows}) == len(texts)
+    assert len(rows[0].p) == 17
+
+
+def test_pairs_are_left_out_of_the_rounds_and_ids_travel_packed(spark, monkeypatch):
+    stored = {}
+    real = components.cut_lineage
+    monkeypatch.setattr(components, "cut_lineage", lambda df, spark, name: stored.setdefault(name, real(df, spark, name)))
+    a, b, c, d, e = (f"{i}0000000-0000-4000-8000-00000000000{i}" for i in range(1, 6))
+    edges = spark.createDataFrame([(b, a), (a, b), (c, d), (d, "z"), (e, e), ("y", "x"), ("x", "x")], "u string, v string")
+    found = {tuple(r) for r in connected_components(edges).collect()}
+    assert found == {(a, a), (b, a), (c, c), (d, c), ("z", c), (e, e), ("x", "x"), ("y", "x")}
+    assert dict(stored["component-edges"].dtypes)["u"] == "binary"
+    assert stored["component-links"].where("pair").count() == 1 and stored["component-round"].count() == 3
+    monkeypatch.undo()
+    assert sorted(r.nodes for r in component_sizes(edges).collect()) == [1, 2, 2, 3]
+
+
 def test_switches_naming_one_device_twice_stay_in_the_chains(spark, tmp_root):
     root = write_feeds(spark, tmp_root, switches=[switch("s", "s"), switch("a", "b"), switch("b", "b"), switch("b", "c")])
     got = {tuple(r)[1:] for r in chains.switch_chain_lineage(spark, root).collect()}
