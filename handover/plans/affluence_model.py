@@ -25,6 +25,7 @@ from handover.functions.columns import null_safe_size
 from handover.sources.storage import cut_lineage
 from handover.sources.tables import AFFLUENCE, HOUSEHOLDS, LIFESTAGE, SWITCHES, TELCO, read_table
 
+KEYS = ["market", "period", "ifa"]
 CLASSES = ("low", "mid", "high", "affluent")
 CATEGORICAL = ("old_platform", "old_vendor", "new_platform", "new_vendor", "gender", "age_cat", "connection_type")
 NUMERIC = (
@@ -38,10 +39,16 @@ def _grade(c):
     return F.when(g.isin("1", "2", "3", "4", "5"), g.cast("double"))
 
 
-def device_features(spark: SparkSession, root: str) -> DataFrame:
-    """One feature row per (market, period, ifa) seen as a switch's old device or in
-    the telco feed; every aggregation is keyed by ID, so nothing is gathered whole."""
-    sw = read_table(spark, root, SWITCHES).where(F.col("old_ifa").isNotNull())
+def _feature_tables(spark: SparkSession, root: str, markets: DataFrame | None = None) -> tuple[DataFrame, ...]:
+    """What each feed says about a device: switches, telco profiles and life-stage segments
+    by market, period and ID, households by market and ID. Every aggregation is keyed by ID,
+    so nothing is gathered whole. `markets` (market) leaves out the rows of all others."""
+
+    def read(table: str) -> DataFrame:
+        feed = read_table(spark, root, table)
+        return feed if markets is None else feed.join(F.broadcast(markets), "market", "left_semi")
+
+    sw = read(SWITCHES).where(F.col("old_ifa").isNotNull())
     switch_f = sw.groupBy("market", "period", F.col("old_ifa").alias("ifa")).agg(
         F.avg("device_old.price").alias("old_price"),
         F.avg("device_new.price").alias("new_price"),
@@ -53,26 +60,35 @@ def device_features(spark: SparkSession, root: str) -> DataFrame:
         F.min("device_new.platform").alias("new_platform"),
         F.min("device_new.device_vendor").alias("new_vendor"),
     )
-    telco_f = read_table(spark, root, TELCO).groupBy("market", "period", "ifa").agg(
+    telco_f = read(TELCO).groupBy("market", "period", "ifa").agg(
         F.min("gender").alias("gender"),
         F.min("age_cat").alias("age_cat"),
         F.min("connection_type").alias("connection_type"),
         F.avg("active_days").alias("active_days"),
         F.max(null_safe_size("cellular_carriers")).cast("double").alias("carriers"),
     )
-    seg_f = read_table(spark, root, LIFESTAGE).groupBy("market", "period", "ifa").agg(
+    seg_f = read(LIFESTAGE).groupBy("market", "period", "ifa").agg(
         F.countDistinct("segment").cast("double").alias("segments")
     )
     hh_f = (
-        read_table(spark, root, HOUSEHOLDS)
+        read(HOUSEHOLDS)
         .select("market", F.explode("household_members").alias("ifa"), "household_size")
         .where(F.col("ifa").isNotNull())
         .groupBy("market", "ifa")
         .agg(F.max("household_size").cast("double").alias("household_size"))
     )
-    keys = ["market", "period", "ifa"]
-    feats = switch_f.join(telco_f, keys, "full_outer").join(seg_f, keys, "left").join(hh_f, ["market", "ifa"], "left")
-    return feats.fillna({c: "unknown" for c in CATEGORICAL}).fillna({c: -1.0 for c in NUMERIC})
+    return switch_f, telco_f, seg_f, hh_f
+
+
+def _filled(features: DataFrame) -> DataFrame:
+    return features.fillna({c: "unknown" for c in CATEGORICAL}).fillna({c: -1.0 for c in NUMERIC})
+
+
+def device_features(spark: SparkSession, root: str) -> DataFrame:
+    """One feature row per (market, period, ifa) seen as a switch's old device or in
+    the telco feed."""
+    switch_f, telco_f, seg_f, hh_f = _feature_tables(spark, root)
+    return _filled(switch_f.join(telco_f, KEYS, "full_outer").join(seg_f, KEYS, "left").join(hh_f, ["market", "ifa"], "left"))
 
 
 def labelled_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -86,6 +102,20 @@ def labelled_rows(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def labelled_features(spark: SparkSession, root: str) -> DataFrame:
+    """`labelled_rows` with the columns of `device_features`.
+
+    The short labelled rows look up their household first, as that goes by other keys than
+    the rest; so no feature row is moved a second time, and none of a market without labels."""
+    markets = read_table(spark, root, AFFLUENCE).select("market").distinct()
+    switch_f, telco_f, seg_f, hh_f = _feature_tables(spark, root, markets)
+    found = labelled_rows(spark, root).join(hh_f, ["market", "ifa"], "left")
+    found = found.join(switch_f, KEYS, "left").join(telco_f.withColumn("profiled", F.lit(True)), KEYS, "left").join(seg_f, KEYS, "left")
+    # Segments and households describe only devices that the first two feeds know.
+    seen = F.col("switch_rows").isNotNull() | F.col("profiled").isNotNull()
+    return _filled(found.withColumns({c: F.when(seen, F.col(c)) for c in ("segments", "household_size")}).drop("profiled"))
+
+
 def _pipeline(seed: int) -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
     label = StringIndexer(inputCol="label", outputCol="label_ix", stringOrderType="alphabetAsc")
@@ -117,11 +147,11 @@ def train_affluence_model(
 ) -> tuple[AffluenceModel, DataFrame]:
     """Fit on four fifths of the labelled IDs; return the model and the held-out rows.
 
-    `features` takes the place of `device_features` when the caller has them stored."""
+    `features` are those of `device_features`, when the caller has them stored."""
     if features is None:
-        features = device_features(spark, root)
-    data = labelled_rows(spark, root).join(features, ["market", "period", "ifa"], "left")
-    data = data.fillna({c: "unknown" for c in CATEGORICAL}).fillna({c: -1.0 for c in NUMERIC})
+        data = labelled_features(spark, root)
+    else:
+        data = _filled(labelled_rows(spark, root).join(features, KEYS, "left"))
     # Every indexer and the forest read the rows again; the joins are done once.
     data = cut_lineage(data, spark, "affluence-training")
     train = data.where(~_held_out(F.col("ifa")))
@@ -155,6 +185,5 @@ def affluence_model_for_unscored(spark: SparkSession, root: str) -> DataFrame:
         .distinct()
         .join(labelled_rows(spark, root).select("period", "ifa"), ["period", "ifa"], "left_anti")
     )
-    feats = targets.join(features, ["market", "period", "ifa"], "left")
-    feats = feats.fillna({c: "unknown" for c in CATEGORICAL}).fillna({c: -1.0 for c in NUMERIC})
+    feats = _filled(targets.join(features, KEYS, "left"))
     return model.predict(feats).select("market", "period", "ifa", "predicted")

@@ -3,8 +3,11 @@ the majority class on held-out IDs."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
+from builder import affluence, household, lifestage, switch, telco, write_feeds
 from handover.plans import affluence_model, approx
 
 
@@ -62,6 +65,30 @@ def test_training_rows_are_joined_once(spark, sf01):
     assert all("affluence-training" in path for path in held_out.inputFiles())
 
 
+def test_device_features_are_moved_once_before_training(spark, tmp_root, capsys):
+    root = write_feeds(
+        spark, tmp_root,
+        switches=[switch("a", "b"), switch("a", "c"), switch("t", "u", market="TH")],
+        telco=[telco("a"), telco("p", carriers=("c1", "c2"))],
+        lifestage=[lifestage(i, segment=s) for i, s in (("a", "single"), ("a", "student"), ("p", "single"), ("x", "single"))],
+        households=[household(1, ["a", "x"], size=3), household(2, ["a"], size=4)],
+        affluence=[affluence("a"), affluence("a", cls="low"), affluence("p"), affluence("x", cls="high"), affluence("a", "202102")],
+    )
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = affluence_model.labelled_features(spark, root)
+        rows.explain("formatted")
+        found = rows.select("period", "ifa", "label", "switch_rows", "carriers", "segments", "household_size").collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert {tuple(r) for r in found} == {
+        ("202101", "a", "mid", 2, 1, 2, 4), ("202101", "a", "low", 2, 1, 2, 4), ("202101", "p", "mid", -1, 2, 1, -1),
+        ("202101", "x", "high", -1, -1, -1, -1), ("202102", "a", "mid", -1, -1, -1, -1),
+    }
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert moved and not any("old_price#" in columns for columns in moved)
+
+
 def test_affluence_model_beats_majority_class(spark, sf01):
     (q,) = affluence_model.affluence_model_quality(spark, sf01).collect()
     assert q.accuracy >= q.majority_share + 0.05
