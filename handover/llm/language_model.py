@@ -10,10 +10,11 @@ Texts are lower-cased (A-Z) and end with one end token. Three steps cover the co
 The network knows every word that occurs `LEAST` times, so its vocabulary grows with the
 corpus, up to `MOST_WORDS`, since every task sends its weights. The output is factored into
 classes: these words, in order of frequency, form classes that get larger as words get rarer.
-The network picks the class and then the word in it. All other words fall into `TAILS`
-classes by their last letters; the network picks the class, and the word's share of its class
-comes from the counts, with room for words never seen. The probabilities of all words add up
-to one, so a score can be held against that of a unigram model.
+All other words fall into `TAILS` classes by their last letters. Classes that follow each
+other form groups. The network picks the group, the class in it and then the word; in the
+classes of other words, a word's share comes from the counts, with room for words never seen.
+The probabilities of all words add up to one, so a score can be held against that of a unigram
+model.
 
 The `KNOWN` most frequent words travel to the tasks with their counts; the counts of the
 rarer ones are joined. So what is broadcast has a bound.
@@ -26,19 +27,18 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import lru_cache
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from handover.llm.arrow import slices, texts
+from handover.llm.arrow import slices
 from handover.sources.storage import cut_lineage
 
 END = b""
@@ -49,7 +49,8 @@ SMOOTHING = 0.1
 WINDOW = 16
 STRETCH = 512  # tokens trained on in a row, which keeps the streams of a group alike in length
 STREAMS = 1024
-BLOCK = 1 << 17  # numbers in a block of a softmax
+BLOCK = 1 << 15  # numbers in a block of a softmax
+ROWS = 1 << 12  # of a table, changed at once
 SCORED_AT_ONCE = 1 << 15  # tokens of a window when scoring
 PIECE_BYTES = 32 << 20
 MERGED_AT_ONCE = 16
@@ -65,29 +66,26 @@ def tail_class(word: bytes) -> int:
     return zlib.crc32(word[-2:]) % TAILS
 
 
+def tokens(column: pa.Array) -> pa.ListArray:
+    """Words of each text, lower-cased (A-Z), and the end token, the empty word."""
+    trimmed = pc.ascii_ltrim_whitespace(pc.ascii_lower(pc.fill_null(column, "")))
+    # White space at the end of a text leaves one empty word there, as an empty text does.
+    ended = pc.if_else(pc.equal(trimmed, ""), "", pc.binary_join_element_wise(trimmed, "", " "))
+    return pc.ascii_split_whitespace(ended)
+
+
 def token_counts(docs: DataFrame) -> DataFrame:
     """word, tail (its class if it is rare) and count over all texts; the end token is the
     empty word."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter[bytes] = Counter()
-
-        def flush() -> pa.RecordBatch:
-            words = list(found)
-            columns = [pa.array(words, pa.binary()), pa.array(map(tail_class, words), pa.int32()), pa.array(found.values(), pa.int64())]
-            found.clear()
-            return pa.RecordBatch.from_arrays(columns, ["word", "tail", "n"])
-
-        for piece in slices(batches):
-            for text in texts(piece.column(0)):
-                found.update(text.lower().split())
-            found[END] += piece.num_rows
-            if len(found) > 400_000:
-                yield flush()
-        yield flush()
+        for piece in slices(batches, PIECE_BYTES):
+            words, n = pc.value_counts(tokens(piece.column(0)).flatten()).flatten()
+            words = words.cast(pa.binary())
+            yield pa.RecordBatch.from_arrays([words, pa.array(map(tail_class, words.to_pylist()), pa.int32()), n], ["word", "tail", "n"])
 
     partial = docs.select("text").mapInArrow(count, "word binary, tail int, n long")
-    return partial.where("n > 0").groupBy("word", "tail").agg(F.sum("n").alias("n"))
+    return partial.groupBy("word", "tail").agg(F.sum("n").alias("n"))
 
 
 @dataclass
@@ -101,12 +99,11 @@ class Vocabulary:
     distinct: int
     tail_total: np.ndarray
     tail_distinct: np.ndarray
-    rank: dict[bytes, int] = field(default_factory=dict)
+    symbol: np.ndarray | None = None
 
     def prepare(self) -> None:
         """Look-up tables by rank: output symbol, part of the tail class, unigram score."""
-        self.rank = {w: i for i, w in enumerate(self.words.to_pylist())}
-        tails = np.array([tail_class(w) for w in self.rank], np.int64)
+        tails = np.array([tail_class(w) for w in self.words.to_pylist()], np.int64)
         at = np.arange(len(self.counts))
         self.symbol = np.where(at < self.head, at, self.head + tails).astype(np.int32)
         logs = np.log10(self.counts + SMOOTHING)
@@ -153,6 +150,12 @@ def class_starts(head: int) -> np.ndarray:
     return np.array(starts)
 
 
+@lru_cache(4)
+def group_starts(classes: int) -> np.ndarray:
+    """First classes of groups of like size, about as many as each has classes, and the end."""
+    return np.linspace(0, classes, math.isqrt(classes) + 1).astype(int)
+
+
 def first_weights(vocab: Vocabulary) -> Weights:
     """Small random weights, and biases that give every word its unigram share."""
     rng = np.random.default_rng(7)
@@ -160,6 +163,8 @@ def first_weights(vocab: Vocabulary) -> Weights:
     starts = class_starts(vocab.head)[:-1]
     within = np.add.reduceat(head, starts)
     classes = np.concatenate([within, vocab.tail_total + SMOOTHING])
+    first = group_starts(len(classes))
+    groups = np.add.reduceat(classes, first[:-1])
 
     def small(*shape: int) -> np.ndarray:
         return rng.normal(0, 0.1, shape).astype(np.float32)
@@ -168,8 +173,10 @@ def first_weights(vocab: Vocabulary) -> Weights:
         "embedding": small(vocab.head + TAILS, UNITS) * 3,
         "input": small(UNITS, 3 * UNITS) * 3,
         "state": small(UNITS, 3 * UNITS) * 2,
+        "groups": small(len(groups), UNITS) / 10,
+        "group_bias": np.log(groups / groups.sum()).astype(np.float32),
         "classes": small(len(classes), UNITS) / 10,
-        "class_bias": np.log(classes / classes.sum()).astype(np.float32),
+        "class_bias": np.log(classes / np.repeat(groups, np.diff(first))).astype(np.float32),
         "words": small(vocab.head, UNITS) / 10,
         "word_bias": np.log(head / np.repeat(within, np.diff(starts, append=vocab.head))).astype(np.float32),
     }
@@ -179,16 +186,20 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
+def _by_gate(matrix: np.ndarray) -> np.ndarray:
+    """The blocks of a matrix for both gates and the new state, each in one piece."""
+    return np.ascontiguousarray(matrix.reshape(UNITS, 3, UNITS).swapaxes(0, 1))
+
+
 def run_window(w: Weights, inputs: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
     """States after each step of a window (steps, streams, UNITS), and what going back needs."""
-    u, states, kept = UNITS, np.empty((*inputs.shape, UNITS), np.float32), []
-    given = w["embedding"][inputs] @ w["input"]
+    states, kept, state = np.empty((*inputs.shape, UNITS), np.float32), [], _by_gate(w["state"])
+    given = (w["embedding"][inputs.ravel()] @ _by_gate(w["input"])).reshape(3, *inputs.shape, UNITS)
     for t in range(len(inputs)):
-        from_state = h @ w["state"]
-        gates = _sigmoid(given[t, :, : 2 * u] + from_state[:, : 2 * u])
-        keep, reset = gates[:, :u], gates[:, u:]
-        new = np.tanh(given[t, :, 2 * u :] + reset * from_state[:, 2 * u :])
-        kept.append((h, keep, reset, new, from_state[:, 2 * u :]))
+        from_state = h @ state
+        keep, reset = _sigmoid(given[:2, t] + from_state[:2])
+        new = np.tanh(given[2, t] + reset * from_state[2])
+        kept.append((h, keep, reset, new, from_state[2]))
         h = new + keep * (h - new)
         states[t] = h
     return states, kept
@@ -197,27 +208,33 @@ def run_window(w: Weights, inputs: np.ndarray, h: np.ndarray) -> tuple[np.ndarra
 def _pick(h: np.ndarray, vectors: np.ndarray, bias: np.ndarray, chosen: np.ndarray, grads: tuple[np.ndarray, np.ndarray] | None) -> tuple[np.ndarray, np.ndarray | None]:
     """Log-probability of each row's chosen vector under a softmax; with `grads`, adds the
     gradients of the summed loss by vectors and bias to them and returns that by h as well.
-    Blocks of rows are small enough to stay in a processor's cache."""
-    logs, back = np.empty(len(h), h.dtype), None if grads is None else np.empty_like(h)
-    ones, size = np.ones(len(bias), h.dtype), max(64, BLOCK // len(bias))
+    The last column of h is 1 and goes with the bias. Blocks of rows are small enough to stay
+    in a processor's cache; what is left of them is divided by a row's total, not each cell."""
+    logs, back = np.empty(len(h), h.dtype), None if grads is None else np.empty((len(h), UNITS), h.dtype)
+    table, ones = np.empty((UNITS + 1, len(bias)), h.dtype), np.ones(len(bias), h.dtype)
+    table[:UNITS], table[UNITS] = vectors.T, bias
+    size = max(64, BLOCK // len(bias))
     for at in range(0, len(h), size):
         rows = slice(at, at + size)
-        mine, word = h[rows], chosen[rows]
-        x = mine @ vectors.T
-        x += bias
-        if x.max() > 60 or x.min() < -60:  # otherwise no sum of exponentials can overflow or vanish
-            x -= x.max(axis=1, keepdims=True)
-        place = np.arange(len(x)), word
-        logs[rows] = x[place]
+        mine = h[rows]
+        x = mine @ table
+        place, flat = np.arange(0, x.size, len(bias)) + chosen[rows], x.ravel()
+        picked = flat[place]
         np.exp(x, out=x)
         total = x @ ones
-        logs[rows] -= np.log(total)
+        if not (total.min() > 1e-20 and total.max() < 1e20):  # too near to what a number can hold
+            np.matmul(mine, table, out=x)
+            x -= x.max(axis=1, keepdims=True)
+            picked = flat[place]
+            np.exp(x, out=x)
+            total = x @ ones
+        logs[rows] = picked - np.log(total)
         if grads is not None:
-            x /= total[:, None]
-            x[place] -= 1
-            grads[0][:] += x.T @ mine
-            grads[1][:] += ones[:1].repeat(len(x)) @ x
-            back[rows] = x @ vectors
+            flat[place] -= total
+            share = 1 / total
+            grads[0][:] += x.T @ (mine[:, :UNITS] * share[:, None])
+            grads[1][:] += share @ x
+            np.multiply(x @ vectors, share[:, None], out=back[rows])
     return logs, back
 
 
@@ -226,19 +243,29 @@ def outputs(w: Weights, h: np.ndarray, targets: np.ndarray, grads: Weights | Non
     the summed loss to them and returns its gradient by h as well."""
     starts = class_starts(len(w["words"]))
     n_classes = len(starts) - 1
+    groups = group_starts(n_classes + TAILS)
     cls = np.where(targets < starts[-1], np.searchsorted(starts, targets, "right") - 1, targets - starts[-1] + n_classes)
     order = np.argsort(cls.astype(np.uint16), kind="stable")
-    h, targets, cls = h[order], targets[order], cls[order]
-    found, back = _pick(h, w["classes"], w["class_bias"], cls, grads and (grads["classes"], grads["class_bias"]))
-    logs = found.astype(np.float64)
-    ends = np.searchsorted(cls, np.arange(n_classes + 1))
-    for k in np.flatnonzero(np.diff(ends)):
-        own, members = slice(ends[k], ends[k + 1]), slice(starts[k], starts[k + 1])
-        of_class = grads and (grads["words"][members], grads["word_bias"][members])
-        found, more = _pick(h[own], w["words"][members], w["word_bias"][members], targets[own] - starts[k], of_class)
-        logs[own] += found
-        if back is not None:
-            back[own] += more
+    targets, cls = targets[order], cls[order]
+    mine = np.ones((len(h), UNITS + 1), h.dtype)
+    mine[:, :UNITS] = h[order]
+    ends = np.searchsorted(cls, np.arange(n_classes + TAILS + 1))
+    group = np.repeat(np.arange(len(groups) - 1), np.diff(ends[groups]))
+    levels = (
+        ("groups", "group_bias", group, np.array([0, len(groups) - 1]), np.array([0, len(h)])),
+        ("classes", "class_bias", cls, groups, ends[groups]),
+        ("words", "word_bias", targets, starts, ends[: n_classes + 1]),
+    )
+    logs, back = np.zeros(len(h)), None if grads is None else np.zeros_like(h)
+    with np.errstate(over="ignore"):
+        for vectors, bias, chosen, firsts, bounds in levels:
+            for k in np.flatnonzero(np.diff(bounds)):
+                own, members = slice(bounds[k], bounds[k + 1]), slice(firsts[k], firsts[k + 1])
+                of_part = grads and (grads[vectors][members], grads[bias][members])
+                found, more = _pick(mine[own], w[vectors][members], w[bias][members], chosen[own] - firsts[k], of_part)
+                logs[own] += found
+                if back is not None:
+                    back[own] += more
     given = np.empty_like(order)
     given[order] = np.arange(len(order))
     return logs[given], None if back is None else back[given]
@@ -247,24 +274,27 @@ def outputs(w: Weights, h: np.ndarray, targets: np.ndarray, grads: Weights | Non
 def go_back(w: Weights, inputs: np.ndarray, kept: list[tuple], d_states: np.ndarray, grads: Weights) -> tuple[np.ndarray, np.ndarray]:
     """Add the gradients of a window, which stop at its start. Those of the embeddings are
     returned, with the symbols that they belong to."""
-    u = UNITS
-    d_given = np.empty((*inputs.shape, 3 * u), np.float32)
-    dh = np.zeros_like(d_states[0])
+    d_given = np.empty((3, *inputs.shape, UNITS), np.float32)
+    d_from, dh = np.empty_like(d_given[:, 0]), np.zeros_like(d_states[0])
+    to_state, to_input, d_state = (_by_gate(m) for m in (w["state"], w["input"], np.zeros_like(w["state"])))
     for t in reversed(range(len(inputs))):
         h, keep, reset, new, from_state = kept[t]
         dh = dh + d_states[t]
-        d_new = dh * (1 - keep) * (1 - new * new)
-        d_from = np.concatenate(
-            [dh * (h - new) * keep * (1 - keep), d_new * from_state * reset * (1 - reset), d_new * reset], axis=1
-        )
-        d_given[t, :, : 2 * u], d_given[t, :, 2 * u :] = d_from[:, : 2 * u], d_new
-        grads["state"] += h.T @ d_from
-        dh = dh * keep + d_from @ w["state"].T
-    flat, rows = inputs.ravel(), d_given.reshape(-1, 3 * u)
-    grads["input"] += w["embedding"][flat].T @ rows
+        d_new = dh * (1 - keep)
+        d_from[0] = d_new * keep * (h - new)
+        d_new *= 1 - new * new
+        d_from[2] = d_new * reset
+        d_from[1] = d_from[2] * from_state * (1 - reset)
+        d_given[:2, t], d_given[2, t] = d_from[:2], d_new
+        d_state += h.T @ d_from
+        dh = dh * keep + (d_from @ to_state.swapaxes(1, 2)).sum(0)
+    flat, rows = inputs.ravel(), d_given.reshape(3, -1, UNITS)
+    grads["state"] += d_state.swapaxes(0, 1).reshape(UNITS, -1)
+    grads["input"] += (w["embedding"][flat].T @ rows).swapaxes(0, 1).reshape(UNITS, -1)
+    by_input = (rows @ to_input.swapaxes(1, 2)).sum(0)
     order = np.argsort(flat, kind="stable")
     seen, first = np.unique(flat[order], return_index=True)
-    return seen, np.add.reduceat((rows @ w["input"].T)[order], first, axis=0)
+    return seen, np.add.reduceat(by_input[order], first, axis=0)
 
 
 class Optimiser:
@@ -292,10 +322,13 @@ class Optimiser:
         rate = self.rate * np.sqrt(1 - 0.99**self.steps) / (1 - 0.9**self.steps)
         for k, g in self.grads.items():
             if k in TABLES:
-                self.square[k] += g * g
-                g /= np.sqrt(self.square[k]) + 1.0
-                g *= self.row_rate
-                self.w[k] -= g
+                for at in range(0, len(g), ROWS):  # a few rows stay in a processor's cache
+                    own = slice(at, at + ROWS)
+                    part, square = g[own], self.square[k][own]
+                    square += part * part
+                    part /= np.sqrt(square) + 1.0
+                    part *= self.row_rate
+                    self.w[k][own] -= part
             else:
                 g /= self.tokens
                 self.mean[k] += 0.1 * (g - self.mean[k])
@@ -366,21 +399,21 @@ def log_likelihoods(w: Weights, sequences: list[np.ndarray]) -> np.ndarray:
 def _ready(shared) -> Vocabulary:
     """A broadcast vocabulary; its tables are made once per worker process."""
     vocab = shared.value
-    if not vocab.rank:
+    if vocab.symbol is None:
         vocab.prepare()
     return vocab
 
 
-def ranks_and_symbols(vocab: Vocabulary, text: bytes) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-    """Rank (-1: not known) and output symbol of every token, and the words not known."""
-    words = text.lower().split()
-    words.append(END)
-    ranks = np.fromiter(map(vocab.rank.get, words, repeat(-1)), np.int32, len(words))
+def ranks_and_symbols(vocab: Vocabulary, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """Rank (-1: not known) and output symbol of every token of all texts, the place of each
+    text's first token and the end of the last, and the words not known."""
+    split = tokens(column)
+    words, starts = split.flatten().cast(pa.binary()), split.offsets.to_numpy()
+    found = pc.index_in(words, value_set=vocab.words)
+    ranks, rare = pc.fill_null(found, -1).to_numpy(), words.filter(found.is_null())
     symbols = vocab.symbol[ranks]
-    unknown = np.flatnonzero(ranks < 0)
-    rare = [words[i] for i in unknown.tolist()]
-    symbols[unknown] = [vocab.head + tail_class(w) for w in rare]
-    return ranks, symbols, rare
+    symbols[ranks < 0] = [vocab.head + tail_class(w) for w in rare.to_pylist()]
+    return ranks, symbols, starts - starts[0], rare
 
 
 def _flat(w: Weights) -> np.ndarray:
@@ -396,16 +429,16 @@ def train(docs: DataFrame, shared, start: Weights) -> Weights:
     """Weights after every task has learned from its documents once, averaged by tokens."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocab, w, tokens = _ready(shared), {k: v.copy() for k, v in start.items()}, 0
+        vocab, w, learned = _ready(shared), {k: v.copy() for k, v in start.items()}, 0
         optimiser = Optimiser(w)
         for piece in slices(batches, PIECE_BYTES):
-            sequences = [ranks_and_symbols(vocab, t)[1] for t in texts(piece.column(0))]
-            if sequences:
-                learn(w, sequences, optimiser)
-                tokens += sum(map(len, sequences))
-        if tokens:
+            if piece.num_rows:
+                _, symbols, starts, _ = ranks_and_symbols(vocab, piece.column(0))
+                learn(w, np.split(symbols, starts[1:-1]), optimiser)
+                learned += len(symbols)
+        if learned:
             part = TaskContext.get().partitionId() // MERGED_AT_ONCE
-            columns = [pa.array([part], pa.int64()), pa.array([_flat(w).tobytes()]), pa.array([float(tokens)])]
+            columns = [pa.array([part], pa.int64()), pa.array([_flat(w).tobytes()]), pa.array([float(learned)])]
             yield pa.RecordBatch.from_arrays(columns, ["part", "weights", "tokens"])
 
     def average(key: tuple, rows: pa.Table) -> pa.Table:
@@ -436,22 +469,18 @@ def score(docs: DataFrame, shared, w: Weights, counts: DataFrame) -> DataFrame:
         vocab = _ready(shared)
         norm, tail_norm, seen = vocab.norm(), vocab.tail_norm(), vocab.counts > 0
         for piece in slices(batches, PIECE_BYTES):
-            sequences, rows, rare_words, ends = [], [], [], [0]
-            for text in texts(piece.column(2)):
-                ranks, symbols, rare = ranks_and_symbols(vocab, text)
-                known = ranks[ranks >= 0]
-                base = vocab.unigram[known].sum() - norm * len(rare)
-                tail = vocab.in_tail[known].sum() - tail_norm[symbols[ranks < 0] - vocab.head].sum()
-                rows.append((len(ranks), int(seen[known].sum()), base, tail))
-                sequences.append(symbols)
-                rare_words += rare
-                ends.append(len(rare_words))
-            if not rows:
+            if not piece.num_rows:
                 continue
-            n_tokens, n_known, base, tail = map(np.array, zip(*rows))
-            total = tail + log_likelihoods(w, sequences) / np.log(10)
-            rare_column = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(rare_words, pa.binary()))
-            columns = [piece.column(0), piece.column(1), pa.array(n_tokens), pa.array(n_known), pa.array(base), pa.array(total), rare_column]
+            ranks, symbols, starts, rare = ranks_and_symbols(vocab, piece.column(2))
+            unknown = ranks < 0
+            base = np.where(unknown, -norm, vocab.unigram[ranks])
+            tail = np.where(unknown, -tail_norm[np.maximum(symbols - vocab.head, 0)], vocab.in_tail[ranks])
+            n_known, n_rare, base, tail = (
+                np.add.reduceat(x, starts[:-1]) for x in ((seen[ranks] & ~unknown).astype(int), unknown.astype(int), base, tail)
+            )
+            total = tail + log_likelihoods(w, np.split(symbols, starts[1:-1])) / np.log(10)
+            rare_column = pa.ListArray.from_arrays(pa.array(np.append(0, n_rare.cumsum()), pa.int32()), rare)
+            columns = [piece.column(0), piece.column(1), pa.array(np.diff(starts).astype(int)), pa.array(n_known), pa.array(base), pa.array(total), rare_column]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "n_tokens", "n_known", "base_score", "score", "rare"])
 
     numbered = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text")

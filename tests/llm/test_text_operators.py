@@ -343,6 +343,24 @@ def test_probabilities_of_all_words_add_up_to_one():
         assert np.exp(logs).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_a_word_is_weighed_against_few_alternatives():
+    """Groups, the classes of one group, and the words of one class; never all classes."""
+    vocab, weights = small_model(50_000)
+    classes = len(weights["class_bias"])
+    assert len(weights["group_bias"]) ** 2 <= classes
+    weights["words"] *= 1e5  # sums of exponentials overflow unless the largest is taken off
+    symbols = np.arange(vocab.head + language_model.TAILS)
+    state = np.full((len(symbols), language_model.UNITS), 0.5, np.float32)
+    assert np.exp(language_model.outputs(weights, state, symbols)[0]).sum() == pytest.approx(1, abs=1e-3)
+
+
+def test_words_end_at_ascii_white_space_only():
+    """Made-up texts with separators that are not white space here."""
+    found = [None, "", " \t", "One TWO", "\x0b a\x1cb\x85c\xa0d  \r\n\x0cÉ\u2003e\n"]
+    expected = [[*re.findall(r"[^\x20\x09-\x0D]+", low(t).decode()), ""] for t in found]
+    assert language_model.tokens(pa.array(found, pa.string())).to_pylist() == expected
+
+
 def test_gradients_match_small_changes_of_the_weights():
     vocab, weights = small_model(200)
     weights = {k: v.astype(np.float64) for k, v in weights.items()}
